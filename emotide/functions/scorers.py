@@ -109,17 +109,28 @@ class KeywordScorer(Scorer):
     # -- Spark expression path ---------------------------------------------
     def annotate(self, df: DataFrame, sentence_col: str) -> DataFrame:
         all_cues = [w for _, words in self.cues for w in words]
-        # One regex pass finds the cue tokens. Each intermediate is its own
-        # projection: the optimizer does not merge projections that would
-        # recompute an expensive expression, so the regex runs once per row.
+        sentence = F.col(sentence_col)
+        # Only sentences whose lower-cased text contains a cue as a substring
+        # can hold a cue token, so the others skip the regex entirely.
+        may_hold = F.lit(False)
+        for w in all_cues:
+            may_hold = may_hold | F.col("_lower").contains(w)
+        # One regex pass finds the cue tokens (any case); they are ASCII, so
+        # lower-casing their joined text is exact. Counting with array_remove
+        # keeps everything in generated code (no lambda functions).
         pattern = "(?<![A-Za-z])((?i:" + "|".join(all_cues) + "))(?![A-Za-z])"
-        cues = F.transform(F.regexp_extract_all(F.col(sentence_col), F.lit(pattern), 1), F.lower)
-        found = F.col("_cues")
+        found = F.split(F.lower(F.concat_ws(" ", F.regexp_extract_all(sentence, F.lit(pattern), 1))), " ")
+        cues = F.when(may_hold, found).otherwise(F.array().cast("array<string>"))
 
         def count_of(words: tuple[str, ...]) -> Column:
-            return F.size(F.filter(found, lambda t: t.isin(*words))).cast("double")
+            rest = F.col("_cues")
+            for w in words:
+                rest = F.array_remove(rest, F.lit(w))
+            return (F.size("_cues") - F.size(rest)).cast("double")
 
         logits = [count_of(words) for _, words in self.cues] + [F.lit(self.neutral_logit)]
+        # Each intermediate is its own projection: the optimizer does not
+        # merge projections that would recompute an expensive expression.
         v = [F.col("_logits")[i] for i in range(len(logits))]
         best = F.array_max(F.col("_logits"))
         denom = F.exp(v[0])
@@ -127,11 +138,12 @@ class KeywordScorer(Scorer):
             denom = denom + F.exp(x)
         labels = F.array(*[F.lit(lb) for lb in self.labels])
         return (
-            df.withColumn("_cues", cues)
+            df.withColumn("_lower", F.lower(sentence))
+            .withColumn("_cues", cues)
             .withColumn("_logits", F.array(*logits))
             .withColumn("label", F.element_at(labels, F.array_position(F.col("_logits"), best).cast("int")))
             .withColumn("score", F.exp(best) / denom)
-            .drop("_cues", "_logits")
+            .drop("_lower", "_cues", "_logits")
         )
 
 

@@ -75,9 +75,56 @@ def trim_whitespace(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(SPACE_CHARS))
 
 
+# Cheap necessary conditions for each step to change a text. They compare
+# bytes without decoding, so rows that cannot match skip the regex (whose
+# per-row cost is dominated by converting the text to a Java string).
+
+
+def may_hold_emoji(c: Column) -> Column:
+    """False for pure-ASCII text, which holds no character of the emoji class."""
+    return F.length(c) != F.octet_length(c)
+
+
+def may_hold_tags(c: Column) -> Column:
+    return c.contains("@") | c.contains("#")
+
+
+def may_hold_links(c: Column) -> Column:
+    return F.lower(c).contains("http")
+
+
+GUARDED_STEPS = (
+    (may_hold_emoji, strip_emoji),
+    (may_hold_tags, strip_mentions_hashtags),
+    (may_hold_links, strip_urls),
+)
+
+
+def _guarded(guard, step, c: Column) -> Column:
+    return F.when(guard(c), step(c)).otherwise(c)
+
+
 def clean_text(c: Column | str) -> Column:
     """The four cleaning steps in their fixed order. Null stays null."""
-    return trim_whitespace(strip_urls(strip_mentions_hashtags(strip_emoji(c))))
+    out = _col(c)
+    for guard, step in GUARDED_STEPS:
+        out = _guarded(guard, step, out)
+    return trim_whitespace(out)
+
+
+def with_clean_text(df, text_col: str, out_col: str):
+    """``df`` plus ``out_col`` = :func:`clean_text` of ``text_col``, one projection per step.
+
+    Separate projections keep each intermediate text computed once (the
+    optimizer does not merge projections that would repeat a regex).
+    """
+    cur = text_col
+    for i, (guard, step) in enumerate(GUARDED_STEPS):
+        nxt = f"_clean{i}"
+        df = df.withColumn(nxt, _guarded(guard, step, F.col(cur)))
+        cur = nxt
+    df = df.withColumn(out_col, trim_whitespace(F.col(cur)))
+    return df.drop(*[f"_clean{i}" for i in range(len(GUARDED_STEPS))])
 
 
 def hashtags(c: Column | str) -> Column:

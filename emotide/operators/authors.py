@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emotide.operators.dedup import DEDUP_ORDER_SQL
 from emotide.operators.scored import SCORED_POSTS_SQL, with_scored
 
 
@@ -220,8 +221,9 @@ FROM scored WHERE place IS NOT NULL AND place.country_code IS NOT NULL GROUP BY
 )
 
 _UNIQUE_SCORED = SCORED_POSTS_SQL.replace(
-    "FROM posts\n", "FROM (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id "
-    "ORDER BY ingested_at DESC, retweet_count DESC, favorite_count DESC NULLS LAST) = 1) AS u\n"
+    "FROM posts\n",
+    "FROM (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id "
+    f"ORDER BY {DEDUP_ORDER_SQL}) = 1) AS u\n",
 )
 
 UNIQUE_SCORED_POSTS_SQL = _UNIQUE_SCORED
@@ -238,9 +240,9 @@ SELECT p.label AS parent_label, r.label AS reply_label, count(*) AS pairs
 FROM u r JOIN u p ON p.post_id = r.in_reply_to_id GROUP BY 1, 2
 """
 
-PROLIFIC_AUTHORS_SQL = """
+PROLIFIC_AUTHORS_SQL = f"""
 WITH u AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY post_id
-           ORDER BY ingested_at DESC, retweet_count DESC, favorite_count DESC NULLS LAST) = 1),
+           ORDER BY {DEDUP_ORDER_SQL}) = 1),
 a AS (SELECT author_id, count(*) AS posts, count(DISTINCT tweet_text) AS distinct_texts,
         count(tweet_text) AS with_text FROM u GROUP BY author_id),
 r AS (SELECT *, row_number() OVER (ORDER BY posts DESC, author_id) AS rank FROM a)

@@ -48,14 +48,17 @@ def dedup_posts(posts: DataFrame, columns: Sequence[str] = DEDUP_COLUMNS) -> Dat
     return out.select(*cols)
 
 
-# DuckDB: the same rows; ties beyond the ordering keys do not occur for
-# distinct versions, so the window's arbitrary pick agrees with the maximum.
-DEDUP_POSTS_SQL = """
+# DuckDB: the same rows with the same tie-break (remaining columns, nulls lowest).
+DEDUP_ORDER_SQL = (
+    "ingested_at DESC, retweet_count DESC, favorite_count DESC NULLS LAST, "
+    "created_at DESC NULLS LAST, author_id DESC NULLS LAST, lang DESC NULLS LAST, "
+    "tweet_text DESC NULLS LAST, source DESC NULLS LAST, is_retweet DESC NULLS LAST, "
+    "in_reply_to_id DESC NULLS LAST"
+)
+
+DEDUP_POSTS_SQL = f"""
 SELECT post_id, created_at, author_id, lang, tweet_text, source, retweet_count, favorite_count,
        is_retweet, in_reply_to_id, ingested_at
-FROM (
-  SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY ingested_at DESC,
-           retweet_count DESC, favorite_count DESC NULLS LAST) AS rn
-  FROM posts) AS ranked
-WHERE rn = 1
+FROM posts
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY {DEDUP_ORDER_SQL}) = 1
 """

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emotide.functions.scorers import Scorer, loaded
+from emotide.session import ensure_importable
 
 PREDICTION_TYPE = T.StructType(
     [T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())]
@@ -90,6 +91,7 @@ def score_sentences(
         )
         out = annotated.select(*cols, analysis.alias("analysis"))
         return out.withColumn("error", F.lit(None).cast("string")) if keep_rejects else out
+    ensure_importable(df.sparkSession)
     out = df.withColumn("_result", analysis_udf(scorer)(F.col(sentence_col)))
     if not keep_rejects:
         out = out.where(F.col("_result.error").isNull())

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emotide.functions.text import clean_text
+from emotide.functions.text import clean_text, with_clean_text
 
 DEFAULT_LANG = "en"
 
@@ -67,12 +67,14 @@ def prepare_sentences(
     cleaned text is empty are dropped. Repeated rows and sentences stay.
     ``keep`` names the input columns carried beside the sentence.
     """
-    rows = eligible(df, lang, lang_col, text_col)
-    # A Filter on the projected sentence would be pushed below the
-    # projection and recompute the cleaning regexes; exploding a zero-or-one
-    # element array drops emptied rows with a single evaluation.
-    cleaned = F.array_remove(F.array(clean_text(text_col)), F.lit(""))
-    return rows.select(*keep, F.explode(cleaned).alias(sentence_col))
+    rows = eligible(df, lang, lang_col, text_col).select(*keep, F.col(text_col).alias("_text"))
+    cleaned = with_clean_text(rows, "_text", "_cleaned")
+    # A Filter on the cleaned text would be pushed below its projection and
+    # recompute the regexes; exploding a zero-or-one element array drops
+    # emptied rows with a single evaluation.
+    return cleaned.select(
+        *keep, F.explode(F.array_remove(F.array(F.col("_cleaned")), F.lit(""))).alias(sentence_col)
+    )
 
 
 def union_batches(*batches: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from emotide.functions.text import emoji_code_points, hashtags, link_host, links, mentions
 from emotide.functions.text import hashtags_sql
 from emotide.operators.scored import with_scored
+from emotide.session import ensure_importable
 
 
 def hashtag_rows(posts: DataFrame, text_col: str = "tweet_text", keep=()) -> DataFrame:
@@ -118,6 +119,7 @@ def heavy_hitters(
         )
 
     schema = f"{item_col} string, _count long, _seen long"
+    ensure_importable(items.sparkSession)
     parts = items.select(item_col).mapInPandas(summarise, schema)
     merged = parts.groupBy(item_col).agg(F.sum("_count").alias("estimate"), F.sum("_seen").alias("_seen"))
     total = merged.agg(F.sum("_seen")).scalar()

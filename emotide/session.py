@@ -14,7 +14,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -49,6 +49,57 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str):
-    """Read table ``name`` from a folder of Parquet tables."""
-    return spark.read.parquet(table_path(folder, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a DataFrame over all cores when its source has fewer partitions.
+
+    A table stored as one large Parquet row group is read by one task, which
+    would leave the regex-heavy cleaning and scoring stages on one core. At
+    scale the scan has far more partitions than cores and this is a no-op.
+    Filters and column pruning still reach the scan below the exchange.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
+def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
+    """Read table ``name`` from a folder of Parquet tables, spread over all cores."""
+    df = spark.read.parquet(table_path(folder, name))
+    return spread(df) if spread_rows else df
+
+
+_SHIPPED: set = set()
+
+
+def ensure_importable(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per application.
+
+    Python UDFs defined in this package are unpickled on executors by
+    reference, so the executors must be able to import it. When it is not
+    installed as a site package, a zip of its sources is added with
+    ``addPyFile``, which Spark distributes to every executor.
+    """
+    import site
+    import sysconfig
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    installed = [sysconfig.get_paths()["purelib"], *site.getsitepackages()]
+    if any(package_dir.startswith(os.path.abspath(p) + os.sep) for p in installed):
+        _SHIPPED.add(app)
+        return
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="emotide-pyfiles-"), "emotide.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    path = os.path.join(root, name)
+                    zf.write(path, os.path.relpath(path, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
