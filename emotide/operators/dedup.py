@@ -29,16 +29,19 @@ DEDUP_COLUMNS = (
 
 
 def latest_by_key(
-    df: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
+    df: DataFrame, key: str | Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
     Nulls in ordering fields rank lowest. Rows tied on ``order`` resolve by
     the remaining columns, so the result is deterministic.
     """
-    rest = [c for c in columns if c != key and c not in order]
+    keys = [key] if isinstance(key, str) else list(key)
+    rest = [c for c in columns if c not in keys and c not in order]
     best = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c) for c in rest])).alias("_best")
-    return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{c}").alias(c) for c in columns if c != key])
+    return df.groupBy(*keys).agg(best).select(
+        *keys, *[F.col(f"_best.{c}").alias(c) for c in columns if c not in keys]
+    )
 
 
 def dedup_posts(posts: DataFrame, columns: Sequence[str] = DEDUP_COLUMNS) -> DataFrame:

@@ -46,6 +46,13 @@ def drop_empty_cleaned(df: DataFrame, sentence_col: str = "sentence") -> DataFra
     return df.where(F.col(sentence_col) != F.lit(""))
 
 
+def eligible_condition(
+    lang: str = DEFAULT_LANG, lang_col: str = "lang", text_col: str = "tweet_text"
+) -> Column:
+    """True for rows in language ``lang`` with text present (null counts as false)."""
+    return F.coalesce((F.col(lang_col) == F.lit(lang)) & text_present(text_col), F.lit(False))
+
+
 def eligible(
     df: DataFrame, lang: str = DEFAULT_LANG, lang_col: str = "lang", text_col: str = "tweet_text"
 ) -> DataFrame:
