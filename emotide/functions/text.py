@@ -154,8 +154,7 @@ def link_host(link: Column | str) -> Column:
     Null when the link has no '://'.
     """
     link = _col(link)
-    after = F.substring_index(link, "://", -1)
-    host = F.regexp_extract(after, r"^([^/?#]*)", 1)
+    host = F.regexp_extract(link, r"://([^/?#]*)", 1)
     return F.when(F.instr(link, "://") > 0, F.lower(host))
 
 
@@ -202,3 +201,23 @@ def hashtags_sql(expr: str) -> str:
         f"list_distinct(list_transform(regexp_extract_all({expr}, "
         f"'#([{WORD_CLASS}]+)', 1), lambda t: lower(t)))"
     )
+
+
+def _step_sql(name: str, expr: str) -> str:
+    if name == "emoji":
+        return f"regexp_replace({expr}, '{EMOJI_PATTERN}', '', 'g')"
+    if name == "tags":
+        return f"regexp_replace({expr}, '{TAG_PATTERN}', '', 'g')"
+    if name == "links":
+        return (
+            f"regexp_replace({expr}, '(^|[^{WORD_CLASS}])[Hh][Tt][Tt][Pp][^{SPACE_CLASS}]+', "
+            "'\\1', 'g')"
+        )
+    return f"trim({expr}, {_sql_str(SPACE_CHARS)})"
+
+
+STRIP_EMOJI_SQL = f"SELECT post_id, {_step_sql('emoji', 'tweet_text')} AS text FROM posts"
+STRIP_MENTIONS_HASHTAGS_SQL = f"SELECT post_id, {_step_sql('tags', 'tweet_text')} AS text FROM posts"
+STRIP_URLS_SQL = f"SELECT post_id, {_step_sql('links', 'tweet_text')} AS text FROM posts"
+TRIM_WHITESPACE_SQL = f"SELECT post_id, {_step_sql('trim', 'tweet_text')} AS text FROM posts"
+CLEAN_TEXT_SQL = f"SELECT post_id, {clean_text_sql('tweet_text')} AS text FROM posts"

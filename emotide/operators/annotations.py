@@ -20,8 +20,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emotide.functions.text import trim_whitespace
+from emotide.functions.text import SPACE_CHARS
+from emotide.operators.authors import UNIQUE_SCORED_POSTS_SQL
 from emotide.operators.dedup import latest_by_key
 
+_SPACES_SQL = "'" + SPACE_CHARS + "'"
+
 
 def effective_annotations(annotations: DataFrame, emotion_labels: DataFrame) -> DataFrame:
     """Valid, latest annotation per (post, annotator): post_id, annotator_id, label, label_id, basic."""
@@ -225,3 +229,61 @@ def infer_true_labels(
         )
     )
     return estimates, confusion
+
+
+# DuckDB statements of the same results over ``annotations`` and ``emotion_labels`` views.
+_EFFECTIVE_SQL = f"""
+c AS (SELECT post_id, annotator_id, annotation_id, annotated_at,
+             lower(trim(label, {_SPACES_SQL})) AS label FROM annotations),
+eff AS (SELECT c.*, e.label_id, e.basic FROM c JOIN emotion_labels e ON e.label = c.label
+        QUALIFY row_number() OVER (PARTITION BY c.post_id, c.annotator_id
+                                   ORDER BY c.annotated_at DESC, c.annotation_id DESC) = 1),
+votes AS (SELECT post_id, label, label_id, count(*) AS votes FROM eff GROUP BY 1, 2, 3)"""
+
+ANNOTATION_MAJORITY_SQL = f"""
+WITH {_EFFECTIVE_SQL}
+SELECT post_id, arg_min(label, (-votes, label_id)) AS label, max(votes) AS votes,
+  sum(votes)::BIGINT AS annotators, max(votes) / sum(votes) AS agreement
+FROM votes GROUP BY post_id
+"""
+
+ANNOTATOR_AGREEMENT_SQL = f"""
+WITH {_EFFECTIVE_SQL},
+totals AS (SELECT post_id, sum(votes) AS total FROM votes GROUP BY 1),
+j AS (SELECT e.post_id, e.annotator_id, e.label AS mine, t.total, v.label, v.label_id,
+             v.votes - CASE WHEN v.label = e.label THEN 1 ELSE 0 END AS n
+      FROM eff e JOIN votes v ON v.post_id = e.post_id JOIN totals t ON t.post_id = e.post_id),
+o AS (SELECT post_id, annotator_id, mine, total, arg_max(label, (n, -label_id)) AS other
+      FROM j GROUP BY 1, 2, 3, 4)
+SELECT annotator_id, count(*) AS annotations,
+  count(*) FILTER (WHERE total >= 2) AS compared,
+  count(*) FILTER (WHERE total >= 2 AND other = mine) AS agreed,
+  CASE WHEN count(*) FILTER (WHERE total >= 2) > 0 THEN
+    (count(*) FILTER (WHERE total >= 2 AND other = mine)) / (count(*) FILTER (WHERE total >= 2)) END AS rate
+FROM o GROUP BY annotator_id
+"""
+
+_EVALUATED_SQL = f"""
+WITH {_EFFECTIVE_SQL},
+maj AS (SELECT post_id, arg_min(label, (-votes, label_id)) AS label FROM votes GROUP BY post_id),
+u AS ({UNIQUE_SCORED_POSTS_SQL}),
+ev AS (SELECT u.post_id, e.basic AS gold, u.label AS predicted
+       FROM u JOIN maj m ON m.post_id = u.post_id JOIN emotion_labels e ON e.label = m.label)"""
+
+CONFUSION_MATRIX_SQL = f"""{_EVALUATED_SQL}
+SELECT gold, predicted, count(*) AS posts FROM ev GROUP BY 1, 2
+"""
+
+EVALUATE_SCORER_SQL = f"""{_EVALUATED_SQL},
+classes AS (SELECT gold AS class FROM ev UNION SELECT predicted FROM ev),
+per AS (
+  SELECT c.class,
+    count(*) FILTER (WHERE ev.gold = c.class) AS support,
+    count(*) FILTER (WHERE ev.predicted = c.class) AS predicted_count,
+    count(*) FILTER (WHERE ev.gold = c.class AND ev.predicted = c.class) AS correct
+  FROM classes c, ev GROUP BY c.class)
+SELECT class, support, predicted_count, correct,
+  CASE WHEN predicted_count > 0 THEN correct / predicted_count END AS precision,
+  CASE WHEN support > 0 THEN correct / support END AS recall
+FROM per
+"""

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emotide.functions.text import clean_text, with_clean_text
+from emotide.functions.text import clean_text, clean_text_sql, with_clean_text
 
 DEFAULT_LANG = "en"
 
@@ -114,3 +114,34 @@ def stage_row_counts(
         F.count_if(F.coalesce(has_text, F.lit(False))).alias("after_text"),
         F.count_if(F.coalesce(kept, F.lit(False))).alias("after_clean"),
     )
+
+
+# DuckDB statements of the same results over a ``posts`` view.
+_ELIGIBLE_SQL = "lang = 'en' AND tweet_text IS NOT NULL AND tweet_text <> ''"
+
+FILTER_LANGUAGE_SQL = """
+SELECT post_id, created_at, author_id, lang, tweet_text, ingested_at FROM posts WHERE lang = 'en'
+"""
+
+FILTER_TEXT_PRESENT_SQL = """
+SELECT post_id, lang, tweet_text, ingested_at FROM posts
+WHERE tweet_text IS NOT NULL AND tweet_text <> ''
+"""
+
+PROJECT_TEXT_SQL = "SELECT post_id, tweet_text FROM posts"
+
+COUNT_ROWS_READ_SQL = "SELECT count(*) AS rows_read FROM posts"
+
+DROP_EMPTY_CLEANED_SQL = f"""
+SELECT post_id, sentence FROM (
+  SELECT post_id, {clean_text_sql('tweet_text')} AS sentence FROM posts WHERE {_ELIGIBLE_SQL}
+) AS c WHERE sentence <> ''
+"""
+
+STAGE_ROW_COUNTS_SQL = f"""
+SELECT count(*) AS rows_read,
+  count(*) FILTER (WHERE lang = 'en') AS after_language,
+  count(*) FILTER (WHERE {_ELIGIBLE_SQL}) AS after_text,
+  count(*) FILTER (WHERE {_ELIGIBLE_SQL} AND {clean_text_sql('tweet_text')} <> '') AS after_clean
+FROM posts
+"""

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emotide.functions.text import emoji_code_points, hashtags, link_host, links, mentions
-from emotide.functions.text import hashtags_sql
+from emotide.functions.text import EMOJI_CLASS, SPACE_CLASS, WORD_CLASS, hashtags_sql
 from emotide.operators.scored import with_scored
 from emotide.session import ensure_importable
 
@@ -155,3 +155,21 @@ WITH m AS (
   FROM posts)
 SELECT handle, count(*) AS mentions, count(DISTINCT rid) AS posts FROM m GROUP BY handle
 """
+
+EMOJI_COUNTS_SQL = f"""
+WITH e AS (
+  SELECT row_number() OVER () AS rid, unnest(regexp_extract_all(tweet_text, '([{EMOJI_CLASS}])', 1)) AS ch
+  FROM posts)
+SELECT unicode(ch)::INTEGER AS code_point, count(*) AS occurrences, count(DISTINCT rid) AS posts
+FROM e GROUP BY 1
+"""
+
+LINK_HOST_COUNTS_SQL = f"""
+WITH l AS (
+  SELECT row_number() OVER () AS rid,
+         unnest(regexp_extract_all(tweet_text, '(?:^|[^{WORD_CLASS}])([Hh][Tt][Tt][Pp][^{SPACE_CLASS}]+)', 1)) AS link
+  FROM posts)
+SELECT CASE WHEN contains(link, '://') THEN lower(regexp_extract(link, '://([^/?#]*)', 1)) END AS host,
+  count(*) AS links, count(DISTINCT rid) AS posts
+FROM l GROUP BY 1
+"""

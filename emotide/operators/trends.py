@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from emotide.operators.dedup import DEDUP_POSTS_SQL
 from emotide.operators.scored import with_scored
 from emotide.operators.summary import emotion_over_time
 
@@ -222,3 +223,10 @@ SELECT CAST(created_at AS DATE) AS day, count(*) AS posts,
     AS max_delay_seconds
 FROM posts WHERE created_at IS NOT NULL GROUP BY 1
 """
+
+RETWEET_SHARE_DAILY_SQL = f"""
+WITH u AS ({DEDUP_POSTS_SQL})
+SELECT CAST(created_at AS DATE) AS day, count(*) AS posts, count(*) FILTER (WHERE is_retweet) AS retweets,
+  count(*) FILTER (WHERE is_retweet) / count(*) AS share
+FROM u WHERE created_at IS NOT NULL GROUP BY 1
+"""
