@@ -1,0 +1 @@
+"""Column functions: text cleaning, token extraction and emotion scorers."""

@@ -1,0 +1 @@
+"""DataFrame operators: preparation, inference, summaries, trends and audits."""

@@ -1,0 +1 @@
+"""Runnable reports and jobs over a folder of Parquet tables."""

@@ -1,0 +1 @@
+"""Readers and writers: tweet CSV exports, sentence envelopes, the message feed."""
