@@ -156,10 +156,13 @@ def prolific_authors(unique_posts: DataFrame, authors: DataFrame, k: int = 100)
         F.sum(F.when(F.col("tweet_text").isNotNull(), F.col("_n"))).alias("_with_text"),
     )
     total = unique_posts.agg(F.count(F.lit(1))).scalar()
-    w = Window.orderBy(F.col("posts").desc(), F.col("author_id"))
-    # The global ranking runs on one row per author after a partial top-k:
-    # the rank filter becomes a per-task limit before the single-partition sort.
-    top = per_author.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    # orderBy + limit plans a top-k: each task keeps its best k authors and
+    # only those are merged, so no step sorts all authors in one partition.
+    # The rank is then numbered over the k survivors.
+    best = per_author.orderBy(F.col("posts").desc(), F.col("author_id")).limit(k)
+    top = best.withColumn(
+        "rank", F.row_number().over(Window.orderBy(F.col("posts").desc(), F.col("author_id")))
+    )
     names = authors.select("author_id", "screen_name")
     return (
         top.join(names, "author_id", "left")

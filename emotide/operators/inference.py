@@ -1,6 +1,6 @@
 """Distributed batch emotion inference.
 
-Two physical paths, one contract:
+Two physical paths, one result:
 
 * scorers that can be written as Spark expressions (:meth:`Scorer.annotate`)
   are applied as plain projections, so inference fuses with cleaning in one

@@ -21,11 +21,13 @@ def _daily(scored: DataFrame) -> DataFrame:
 
 
 def with_day_share(counts: DataFrame, day_col: str = "day") -> DataFrame:
-    """Add ``share`` = frequency / all predictions of the same day."""
-    totals = counts.groupBy(day_col).agg(F.sum("frequency").alias("_total"))
-    return counts.join(totals, day_col).select(
-        *counts.columns, (F.col("frequency") / F.col("_total")).alias("share")
-    )
+    """Add ``share`` = frequency / all predictions of the same day.
+
+    ``counts`` is already aggregated (one row per day and label), so the
+    window partitioned by day works on a handful of rows per day.
+    """
+    total = F.sum("frequency").over(Window.partitionBy(day_col))
+    return counts.select(*counts.columns, (F.col("frequency") / total).alias("share"))
 
 
 def emotion_share_daily(scored: DataFrame) -> DataFrame:

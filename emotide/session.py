@@ -76,7 +76,7 @@ def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Python UDFs defined in this package are unpickled on executors by
-    reference, so the executors must be able to import it. When it is not
+    module name, so the executors must be able to import it. When it is not
     installed as a site package, a zip of its sources is added with
     ``addPyFile``, which Spark distributes to every executor.
     """
