@@ -137,13 +137,16 @@ class KeywordScorer(Scorer):
         for x in v[1:]:
             denom = denom + F.exp(x)
         labels = F.array(*[F.lit(lb) for lb in self.labels])
+        cols = [F.col(c) for c in df.columns]
         return (
-            df.withColumn("_lower", F.lower(sentence))
-            .withColumn("_cues", cues)
-            .withColumn("_logits", F.array(*logits))
-            .withColumn("label", F.element_at(labels, F.array_position(F.col("_logits"), best).cast("int")))
-            .withColumn("score", F.exp(best) / denom)
-            .drop("_lower", "_cues", "_logits")
+            df.select(*cols, F.lower(sentence).alias("_lower"))
+            .select(*cols, cues.alias("_cues"))
+            .select(*cols, F.array(*logits).alias("_logits"))
+            .select(
+                *cols,
+                F.element_at(labels, F.array_position(F.col("_logits"), best).cast("int")).alias("label"),
+                (F.exp(best) / denom).alias("score"),
+            )
         )
 
 

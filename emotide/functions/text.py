@@ -118,13 +118,12 @@ def with_clean_text(df, text_col: str, out_col: str):
     Separate projections keep each intermediate text computed once (the
     optimizer does not merge projections that would repeat a regex).
     """
-    cur = text_col
-    for i, (guard, step) in enumerate(GUARDED_STEPS):
-        nxt = f"_clean{i}"
-        df = df.withColumn(nxt, _guarded(guard, step, F.col(cur)))
-        cur = nxt
-    df = df.withColumn(out_col, trim_whitespace(F.col(cur)))
-    return df.drop(*[f"_clean{i}" for i in range(len(GUARDED_STEPS))])
+    keep = [F.col(c) for c in df.columns]
+    cur = F.col(text_col)
+    for guard, step in GUARDED_STEPS:
+        df = df.select(*keep, _guarded(guard, step, cur).alias("_clean"))
+        keep, cur = [F.col(c) for c in df.columns if c != "_clean"], F.col("_clean")
+    return df.select(*keep, trim_whitespace(cur).alias(out_col))
 
 
 def hashtags(c: Column | str) -> Column:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import sys
+
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from conftest import tables
@@ -42,6 +45,11 @@ def test_expression_and_udf_paths_agree(spark):
     assert slow.exceptAll(fast).count() == 0
 
 
+# The test doubles below live in this test module, which Python workers
+# cannot import; ship them by value instead.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 class _Fussy(Scorer):
     """Test double: fails on chosen texts with a chosen exception."""
 
