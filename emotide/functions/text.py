@@ -45,7 +45,9 @@ EMOJI_PATTERN = f"[{EMOJI_CLASS}]+"
 # A sigil with the longest run of word characters after it; no left boundary.
 TAG_PATTERN = f"[@#][{WORD_CLASS}]+"
 # A word-initial 'http' in any case, with the whole non-space run after it.
-URL_PATTERN = f"(?<![{WORD_CLASS}])[Hh][Tt][Tt][Pp][^{SPACE_CLASS}]+"
+# The letter comes before the look-behind (which re-checks the character
+# ahead of it), so the engine rejects most positions on one comparison.
+URL_PATTERN = f"[Hh](?<![{WORD_CLASS}][Hh])[Tt][Tt][Pp][^{SPACE_CLASS}]+"
 HASHTAG_PATTERN = f"#([{WORD_CLASS}]+)"
 MENTION_PATTERN = f"@([{WORD_CLASS}]+)"
 WORD_RUN_PATTERN = f"[^{SPACE_CLASS}]+"
