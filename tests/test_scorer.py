@@ -125,3 +125,13 @@ def test_results_ignore_partitioning(spark):
     one = classify(prepare_sentences(posts.coalesce(1)), KeywordScorer()).groupBy("label").count()
     many = classify(prepare_sentences(posts.repartition(13)), KeywordScorer()).groupBy("label").count()
     assert sorted(one.collect()) == sorted(many.collect())
+
+
+def test_daily_counts_sum_to_label_frequencies(spark):
+    from emotide.operators.summary import emotion_over_time
+
+    posts = read_table(spark, tables("sf0.01"), "posts").where(F.col("created_at").isNotNull())
+    scored = classify(prepare_sentences(posts, keep=("post_id", "created_at", "ingested_at")), KeywordScorer())
+    daily = emotion_over_time(scored).groupBy("label").agg(F.sum("frequency").alias("f"))
+    totals = label_frequencies(scored).select("label", F.col("frequency").alias("f"))
+    assert sorted(daily.collect()) == sorted(totals.collect())
