@@ -8,7 +8,6 @@ import tempfile
 from collections import Counter
 
 import duckdb
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
