@@ -166,6 +166,10 @@ def infer_true_labels(
     effective = effective_annotations(annotations, emotion_labels).select(
         "post_id", "annotator_id", F.col("label").alias("given")
     )
+    if checkpoint:
+        # Every round reads the cleaned annotations twice; materialise them once
+        # in the checkpoint folder, hash-partitioned by post for the joins.
+        effective = effective.repartition("post_id").checkpoint()
     vocab = label_vocabulary(emotion_labels)
     n_labels = len(vocab)
     labels = F.array(*[F.lit(v) for v in vocab])

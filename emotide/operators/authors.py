@@ -31,7 +31,9 @@ def top_authors_by_emotion(scored: DataFrame, authors: DataFrame, k: int = 10) -
     w = Window.partitionBy("label").orderBy(F.col("frequency").desc(), F.col("author_id"))
     top = counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     names = authors.select("author_id", "screen_name")
-    return top.join(names, "author_id", "left").select(
+    # At most k rows per label: broadcasting them avoids shuffling the
+    # whole author snapshot for the name lookup.
+    return names.join(F.broadcast(top), "author_id", "right").select(
         "label", "rank", "author_id", "screen_name", "frequency"
     )
 
@@ -164,8 +166,9 @@ def prolific_authors(unique_posts: DataFrame, authors: DataFrame, k: int = 100)
         "rank", F.row_number().over(Window.orderBy(F.col("posts").desc(), F.col("author_id")))
     )
     names = authors.select("author_id", "screen_name")
+    # k rows: broadcast them instead of shuffling the author snapshot.
     return (
-        top.join(names, "author_id", "left")
+        names.join(F.broadcast(top), "author_id", "right")
         .select(
             "rank",
             "author_id",
