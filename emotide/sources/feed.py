@@ -130,3 +130,44 @@ def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "feed*.p
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(folder)
+
+
+# DuckDB statements over a ``feed`` view: each delivery with its refusal
+# reason (null when valid) and, for valid ones, the parsed post columns.
+_TIME_SQL = "[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]+)?Z"
+
+FEED_ROWS_SQL = f"""
+checked AS (
+  SELECT delivery_id, arrived_at, payload, v,
+    CASE
+      WHEN payload IS NULL OR payload = '' THEN 'null_payload'
+      WHEN v IS NULL OR json_type(v) <> 'OBJECT' THEN 'bad_json'
+      WHEN coalesce(json_type(v, '$.id'), '') NOT IN ('UBIGINT', 'BIGINT')
+        OR TRY_CAST(json_extract(v, '$.id') AS BIGINT) IS NULL THEN 'bad_id'
+      WHEN json_type(v, '$.created_at') IS DISTINCT FROM 'VARCHAR'
+        OR NOT regexp_full_match(json_extract_string(v, '$.created_at'), '{_TIME_SQL}')
+        OR TRY_CAST(replace(replace(json_extract_string(v, '$.created_at'), 'T', ' '), 'Z', '') AS TIMESTAMP) IS NULL
+        THEN 'bad_time'
+    END AS reason
+  FROM (SELECT *, CASE WHEN payload <> '' AND json_valid(payload) THEN payload END AS v FROM feed) AS f),
+valid AS (
+  SELECT delivery_id, arrived_at, payload,
+    CAST(json_extract(v, '$.id') AS BIGINT) AS post_id,
+    CAST(replace(replace(json_extract_string(v, '$.created_at'), 'T', ' '), 'Z', '') AS TIMESTAMP) AS created_at,
+    TRY_CAST(json_extract(v, '$.user.id') AS BIGINT) AS author_id,
+    json_extract_string(v, '$.lang') AS lang,
+    json_extract_string(v, '$.text') AS tweet_text,
+    TRY_CAST(json_extract(v, '$.retweet_count') AS BIGINT) AS retweet_count,
+    TRY_CAST(json_extract(v, '$.favorite_count') AS BIGINT) AS favorite_count,
+    TRY_CAST(json_extract(v, '$.is_retweet') AS BOOLEAN) AS is_retweet,
+    TRY_CAST(json_extract(v, '$.in_reply_to_id') AS BIGINT) AS in_reply_to_id
+  FROM checked WHERE reason IS NULL)"""
+
+FEED_VALIDATION_SQL = f"""
+WITH {FEED_ROWS_SQL},
+outcomes AS (
+  SELECT coalesce(reason, CASE WHEN row_number() OVER (PARTITION BY payload ORDER BY delivery_id) > 1
+                               THEN 'duplicate' ELSE 'ok' END) AS reason
+  FROM checked)
+SELECT reason, count(*) AS deliveries FROM outcomes GROUP BY reason
+"""

@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from emotide.functions.scorers import KeywordScorer, Scorer
-from emotide.functions.text import clean_text, hashtags
+from emotide.functions.scorers import KeywordScorer, Scorer, keyword_score_sql
+from emotide.functions.text import clean_text, clean_text_sql, hashtags, hashtags_sql
 from emotide.operators.dedup import latest_by_key
 from emotide.operators.inference import classify
 from emotide.operators.prepare import eligible_condition, prepare_sentences
@@ -376,3 +376,59 @@ def feed_validation(spark: SparkSession, folder: str) -> DataFrame:
     from emotide.session import read_table
 
     return fd.feed_validation(read_table(spark, folder, "feed"))
+
+
+# DuckDB statements of the final sink contents over a ``feed`` view.
+_KEYWORD_LABEL_SQL, _KEYWORD_SCORE_SQL = keyword_score_sql("sentence")
+
+STREAM_QUARANTINE_SQL = f"""
+WITH {fd.FEED_ROWS_SQL}
+SELECT delivery_id, arrived_at, reason, payload FROM checked WHERE reason IS NOT NULL
+"""
+
+INGEST_FEED_STREAM_SQL = f"""
+WITH {fd.FEED_ROWS_SQL}
+SELECT post_id, created_at, author_id, lang, tweet_text, retweet_count, favorite_count, is_retweet,
+  in_reply_to_id, delivery_id, arrived_at
+FROM valid QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY delivery_id DESC) = 1
+"""
+
+STREAM_DEDUP_POSTS_SQL = f"""
+WITH {fd.FEED_ROWS_SQL}
+SELECT delivery_id, post_id, arrived_at
+FROM valid QUALIFY row_number() OVER (PARTITION BY payload ORDER BY delivery_id) = 1
+"""
+
+STREAM_CLEAN_POSTS_SQL = f"""
+WITH {fd.FEED_ROWS_SQL},
+c AS (SELECT delivery_id, post_id, {clean_text_sql('tweet_text')} AS sentence
+      FROM valid WHERE lang = 'en' AND tweet_text IS NOT NULL AND tweet_text <> '')
+SELECT delivery_id, post_id, sentence FROM c WHERE sentence <> ''
+"""
+
+STREAM_HOURLY_HASHTAGS_SQL = f"""
+WITH {fd.FEED_ROWS_SQL},
+kept AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY payload ORDER BY delivery_id) = 1),
+tags AS (SELECT date_trunc('hour', created_at) AS hour, unnest({hashtags_sql('tweet_text')}) AS hashtag FROM kept)
+SELECT hour, hashtag, count(*) AS deliveries FROM tags GROUP BY 1, 2
+"""
+
+STREAM_DAILY_EMOTIONS_SQL = f"""
+WITH {fd.FEED_ROWS_SQL},
+latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY delivery_id DESC) = 1),
+c AS (SELECT created_at, {clean_text_sql('tweet_text')} AS sentence
+      FROM latest WHERE lang = 'en' AND tweet_text IS NOT NULL AND tweet_text <> '')
+SELECT CAST(created_at AS DATE) AS day, {_KEYWORD_LABEL_SQL} AS label, count(*) AS frequency
+FROM c WHERE sentence <> '' GROUP BY 1, 2
+"""
+
+STREAM_LATE_ARRIVALS_SQL = f"""
+WITH {fd.FEED_ROWS_SQL},
+w AS (SELECT delivery_id, post_id, created_at,
+        max(created_at) OVER (ORDER BY delivery_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+          - INTERVAL 1 HOUR AS watermark
+      FROM valid)
+SELECT delivery_id, post_id, created_at,
+  CAST(floor((epoch_us(watermark) - epoch_us(created_at)) / 1000000) AS BIGINT) AS behind_seconds
+FROM w WHERE created_at < watermark
+"""
