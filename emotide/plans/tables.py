@@ -23,7 +23,9 @@ from emotide.functions.scorers import KeywordScorer, Scorer
 from emotide.operators.dedup import latest_by_key
 from emotide.operators.inference import classify
 from emotide.operators.prepare import prepare_sentences
+from emotide.operators.scored import with_scored
 from emotide.session import new_run_dir, read_table
+from emotide.sources import feed as fd
 from emotide.streaming.feed_jobs import current_posts, run_ingest
 
 UPSERT_COLUMNS = [
@@ -167,3 +169,25 @@ def incremental_scoring(spark: SparkSession, folder: str) -> DataFrame:
     query = start_incremental_scoring(spark, folder, out, file_glob="posts.parquet")
     query.awaitTermination()
     return read_scored(spark, out)
+
+
+# DuckDB statements of the same results over ``posts`` and ``feed`` views.
+INCREMENTAL_SCORING_SQL = with_scored("SELECT post_id, ingested_at, sentence, label, score FROM scored")
+
+UPSERT_POSTS_FROM_FEED_SQL = f"""
+WITH {fd.FEED_ROWS_SQL},
+latest AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY delivery_id DESC) = 1),
+candidates AS (
+  SELECT post_id, created_at, author_id, lang, tweet_text, retweet_count, favorite_count, is_retweet,
+    in_reply_to_id, ingested_at AS updated_at, 'posts' AS origin, 0 AS pref FROM posts
+  UNION ALL
+  SELECT post_id, created_at, author_id, lang, tweet_text, retweet_count, favorite_count, is_retweet,
+    in_reply_to_id, arrived_at, 'feed', 1 FROM latest)
+SELECT post_id, created_at, author_id, lang, tweet_text, retweet_count, favorite_count, is_retweet,
+  in_reply_to_id, updated_at, origin
+FROM candidates
+QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY updated_at DESC, pref DESC,
+  created_at DESC NULLS LAST, author_id DESC NULLS LAST, lang DESC NULLS LAST, tweet_text DESC NULLS LAST,
+  retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST, is_retweet DESC NULLS LAST,
+  in_reply_to_id DESC NULLS LAST) = 1
+"""
