@@ -204,7 +204,8 @@ def hashtags_sql(expr: str) -> str:
     )
 
 
-def _step_sql(name: str, expr: str) -> str:
+def step_sql(name: str, expr: str) -> str:
+    """DuckDB expression of one cleaning step ('emoji', 'tags', 'links' or 'trim')."""
     if name == "emoji":
         return f"regexp_replace({expr}, '{EMOJI_PATTERN}', '', 'g')"
     if name == "tags":
@@ -217,8 +218,8 @@ def _step_sql(name: str, expr: str) -> str:
     return f"trim({expr}, {_sql_str(SPACE_CHARS)})"
 
 
-STRIP_EMOJI_SQL = f"SELECT post_id, {_step_sql('emoji', 'tweet_text')} AS text FROM posts"
-STRIP_MENTIONS_HASHTAGS_SQL = f"SELECT post_id, {_step_sql('tags', 'tweet_text')} AS text FROM posts"
-STRIP_URLS_SQL = f"SELECT post_id, {_step_sql('links', 'tweet_text')} AS text FROM posts"
-TRIM_WHITESPACE_SQL = f"SELECT post_id, {_step_sql('trim', 'tweet_text')} AS text FROM posts"
+STRIP_EMOJI_SQL = f"SELECT post_id, {step_sql('emoji', 'tweet_text')} AS text FROM posts"
+STRIP_MENTIONS_HASHTAGS_SQL = f"SELECT post_id, {step_sql('tags', 'tweet_text')} AS text FROM posts"
+STRIP_URLS_SQL = f"SELECT post_id, {step_sql('links', 'tweet_text')} AS text FROM posts"
+TRIM_WHITESPACE_SQL = f"SELECT post_id, {step_sql('trim', 'tweet_text')} AS text FROM posts"
 CLEAN_TEXT_SQL = f"SELECT post_id, {clean_text_sql('tweet_text')} AS text FROM posts"

@@ -116,3 +116,5 @@ FROM scored"""
 CLASSIFY_EMOTION_SQL = with_scored("SELECT post_id, sentence, label, score FROM scored")
 
 PREPARE_SENTENCES_SQL = with_scored("SELECT post_id, created_at, sentence FROM scored")
+
+FLATTEN_PREDICTIONS_SQL = with_scored("SELECT post_id, sentence, label, score FROM scored")

@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from conftest import tables
-from emotide.functions.text import _step_sql
+from emotide.functions.text import step_sql
 from emotide.operators import annotations as an
 from emotide.operators import tags
 from emotide.plans import annotation_reports, jobs, reports
@@ -96,7 +96,7 @@ def test_cleaning_audit_matches_step_by_step(spark):
     expr = "tweet_text"
     cols = ["tweet_text AS s0"]
     for i, s in enumerate(steps):
-        expr = _step_sql(s, expr)
+        expr = step_sql(s, expr)
         cols.append(f"{expr} AS s{i + 1}")
     rows = con.execute(
         f"SELECT {', '.join(cols)} FROM posts WHERE lang = 'en' AND tweet_text IS NOT NULL AND tweet_text <> ''"
