@@ -109,44 +109,42 @@ class KeywordScorer(Scorer):
     # -- Spark expression path ---------------------------------------------
     def annotate(self, df: DataFrame, sentence_col: str) -> DataFrame:
         all_cues = [w for _, words in self.cues for w in words]
-        sentence = F.col(sentence_col)
+        s = f"`{sentence_col}`"
         # Only sentences whose lower-cased text contains a cue as a substring
         # can hold a cue token, so the others skip the regex entirely.
-        may_hold = F.lit(False)
-        for w in all_cues:
-            may_hold = may_hold | F.col("_lower").contains(w)
+        may_hold = " OR ".join(f"contains(`_lower`, '{w}')" for w in all_cues)
         # One regex pass finds the cue tokens (any case); they are ASCII, so
-        # lower-casing their joined text is exact. Counting with array_remove
-        # keeps everything in generated code (no lambda functions).
+        # lower-casing their joined text is exact.
         pattern = "(?<![A-Za-z])((?i:" + "|".join(all_cues) + "))(?![A-Za-z])"
-        found = F.split(F.lower(F.concat_ws(" ", F.regexp_extract_all(sentence, F.lit(pattern), 1))), " ")
-        cues = F.when(may_hold, found).otherwise(F.array().cast("array<string>"))
+        cues = (
+            f"CASE WHEN {may_hold} THEN split(lower(concat_ws(' ', regexp_extract_all({s}, '{pattern}', 1))), ' ') "
+            "ELSE CAST(array() AS ARRAY<STRING>) END"
+        )
 
-        def count_of(words: tuple[str, ...]) -> Column:
-            rest = F.col("_cues")
+        def count_of(words: tuple[str, ...]) -> str:
+            rest = "`_cues`"
             for w in words:
-                rest = F.array_remove(rest, F.lit(w))
-            return (F.size("_cues") - F.size(rest)).cast("double")
+                rest = f"array_remove({rest}, '{w}')"
+            return f"CAST(size(`_cues`) - size({rest}) AS DOUBLE)"
 
-        logits = [count_of(words) for _, words in self.cues] + [F.lit(self.neutral_logit)]
+        logits = [count_of(words) for _, words in self.cues] + [f"CAST({self.neutral_logit!r} AS DOUBLE)"]
+        labels = ", ".join(f"'{lb}'" for lb in self.labels)
+        denom = " + ".join(f"exp(`_logits`[{i}])" for i in range(len(logits)))
         # Each intermediate is its own projection: the optimizer does not
         # merge projections that would recompute an expensive expression.
-        v = [F.col("_logits")[i] for i in range(len(logits))]
-        best = F.array_max(F.col("_logits"))
-        denom = F.exp(v[0])
-        for x in v[1:]:
-            denom = denom + F.exp(x)
-        labels = F.array(*[F.lit(lb) for lb in self.labels])
-        cols = [F.col(c) for c in df.columns]
         return (
-            df.select(*cols, F.lower(sentence).alias("_lower"))
-            .select(*cols, cues.alias("_cues"))
-            .select(*cols, F.array(*logits).alias("_logits"))
-            .select(
-                *cols,
-                F.element_at(labels, F.array_position(F.col("_logits"), best).cast("int")).alias("label"),
-                (F.exp(best) / denom).alias("score"),
+            df.select("*", F.lower(F.col(sentence_col)).alias("_lower"))
+            .withColumn("_cues", F.expr(cues))
+            .withColumn("_logits", F.expr(f"array({', '.join(logits)})"))
+            .withColumns(
+                {
+                    "label": F.expr(
+                        f"element_at(array({labels}), CAST(array_position(`_logits`, array_max(`_logits`)) AS INT))"
+                    ),
+                    "score": F.expr(f"exp(array_max(`_logits`)) / ({denom})"),
+                }
             )
+            .drop("_lower", "_cues", "_logits")
         )
 
 

@@ -114,18 +114,34 @@ def clean_text(c: Column | str) -> Column:
     return trim_whitespace(out)
 
 
+def sql_literal(value: str) -> str:
+    """A Spark SQL string literal holding ``value`` exactly."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _guarded_sql(step: str, c: str) -> str:
+    """Spark SQL of one guarded cleaning step applied to column ``c``."""
+    if step == "emoji":
+        guard, pattern = f"length({c}) <> octet_length({c})", EMOJI_PATTERN
+    elif step == "tags":
+        guard, pattern = f"(contains({c}, '@') OR contains({c}, '#'))", TAG_PATTERN
+    else:
+        guard, pattern = f"contains(lower({c}), 'http')", URL_PATTERN
+    return f"CASE WHEN {guard} THEN regexp_replace({c}, {sql_literal(pattern)}, '') ELSE {c} END"
+
+
 def with_clean_text(df, text_col: str, out_col: str):
     """``df`` plus ``out_col`` = :func:`clean_text` of ``text_col``, one projection per step.
 
     Separate projections keep each intermediate text computed once (the
-    optimizer does not merge projections that would repeat a regex).
+    optimizer does not merge projections that would repeat a regex). The
+    steps are written as SQL expressions, one call each to build.
     """
-    keep = [F.col(c) for c in df.columns]
-    cur = F.col(text_col)
-    for guard, step in GUARDED_STEPS:
-        df = df.select(*keep, _guarded(guard, step, cur).alias("_clean"))
-        keep, cur = [F.col(c) for c in df.columns if c != "_clean"], F.col("_clean")
-    return df.select(*keep, trim_whitespace(cur).alias(out_col))
+    df = df.select("*", F.expr(_guarded_sql("emoji", f"`{text_col}`")).alias("_clean"))
+    for step in ("tags", "links"):
+        df = df.withColumn("_clean", F.expr(_guarded_sql(step, "`_clean`")))
+    trim = F.expr(f"btrim(`_clean`, {sql_literal(SPACE_CHARS)})")
+    return df.withColumn(out_col, trim).drop("_clean")
 
 
 def hashtags(c: Column | str) -> Column:
