@@ -108,23 +108,20 @@ def heavy_hitters(
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         summary: dict = {}
-        seen = 0
         for batch in batches:
-            seen += len(batch)
             for item, n in batch[item_col].value_counts(dropna=True).items():
                 summary[item] = summary.get(item, 0) + int(n)
             summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame(
-            {item_col: list(summary.keys()) + [None], "_count": list(summary.values()) + [0], "_seen": [0] * len(summary) + [seen]}
-        )
+        yield pd.DataFrame({item_col: list(summary.keys()), "_count": list(summary.values())})
 
-    schema = f"{item_col} string, _count long, _seen long"
+    schema = f"{item_col} string, _count long"
     ensure_importable(items.sparkSession)
     parts = items.select(item_col).mapInPandas(summarise, schema)
-    merged = parts.groupBy(item_col).agg(F.sum("_count").alias("estimate"), F.sum("_seen").alias("_seen"))
-    total = merged.agg(F.sum("_seen")).scalar()
+    merged = parts.groupBy(item_col).agg(F.sum("_count").alias("estimate"))
+    # N comes from a plain count in the JVM, so the Python pass runs once.
+    total = items.where(F.col(item_col).isNotNull()).agg(F.count(F.lit(1))).scalar()
     threshold = (support - error / 2) * total
-    return merged.where(F.col(item_col).isNotNull() & (F.col("estimate") >= threshold)).select(
+    return merged.where(F.col("estimate") >= threshold).select(
         item_col, F.col("estimate").cast("bigint").alias("posts")
     )
 
