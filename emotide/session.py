@@ -76,9 +76,10 @@ def ensure_importable(spark: SparkSession) -> None:
     """Make this package importable by Python workers, once per application.
 
     Python UDFs defined in this package are unpickled on executors by
-    module name, so the executors must be able to import it. When it is not
-    installed as a site package, a zip of its sources is added with
-    ``addPyFile``, which Spark distributes to every executor.
+    module name, so the executors must be able to import it. On a cluster
+    the package is expected to be installed on the executors (or submitted
+    with ``--py-files``). On a local session where it is not installed as a
+    site package, a zip of its sources is added with ``addPyFile``.
     """
     import site
     import sysconfig
@@ -86,7 +87,7 @@ def ensure_importable(spark: SparkSession) -> None:
 
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     installed = [sysconfig.get_paths()["purelib"], *site.getsitepackages()]
