@@ -27,8 +27,11 @@ def held_out(post_id_col: str = "post_id", folds: int = 5) -> F.Column:
     return F.pmod(F.col(post_id_col), F.lit(folds)) == 0
 
 
-def classifier_pipeline(num_features: int = 1 << 16, reg: float = 0.02, max_iter: int = 60) -> Pipeline:
-    """Text -> tokens -> hashed term counts -> TF-IDF -> multinomial logistic regression."""
+def classifier_pipeline(num_features: int = 1 << 16, reg: float = 0.05, max_iter: int = 60) -> Pipeline:
+    """Text -> tokens -> hashed term counts -> TF-IDF -> multinomial logistic regression.
+
+    The L2 strength was picked on a validation fold cut from training posts.
+    """
     return Pipeline(
         stages=[
             StringIndexer(inputCol="label", outputCol="label_index", handleInvalid="skip"),
