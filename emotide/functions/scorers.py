@@ -183,7 +183,8 @@ class OnnxEmotionScorer(Scorer):
     ``model_dir`` must be readable by every executor and hold ``model.onnx``,
     ``tokenizer.json`` and ``labels.txt`` (one label per line, in logit
     order). Texts are truncated to ``max_length`` tokens instead of failing,
-    and fed to the model in mini-batches of ``batch_size``. Each text gets
+    and fed to the model in mini-batches of ``batch_size`` texts of similar
+    length (pad id 0). Each text gets
     the top label and its softmax probability.
     """
 
@@ -204,7 +205,6 @@ class OnnxEmotionScorer(Scorer):
 
         tok = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
         tok.enable_truncation(self.max_length)
-        tok.enable_padding()
         with open(os.path.join(self.model_dir, "labels.txt"), encoding="utf-8") as fh:
             labels = [line.strip() for line in fh if line.strip()]
         session = onnxruntime.InferenceSession(
@@ -214,21 +214,30 @@ class OnnxEmotionScorer(Scorer):
         batch_size = self.batch_size
 
         def predict(texts: Sequence[str]) -> list[list[Prediction]]:
-            out: list[list[Prediction]] = []
-            for start in range(0, len(texts), batch_size):
-                enc = tok.encode_batch(list(texts[start : start + batch_size]))
-                feed = {"input_ids": np.array([e.ids for e in enc], dtype=np.int64)}
+            # Encode once, then batch texts of similar length together so each
+            # mini-batch pads to a short maximum; results go back in input order.
+            encoded = tok.encode_batch(list(texts))
+            order = sorted(range(len(encoded)), key=lambda i: len(encoded[i].ids))
+            out: list[list[Prediction]] = [[] for _ in texts]
+            for start in range(0, len(order), batch_size):
+                chunk = order[start : start + batch_size]
+                width = max(len(encoded[i].ids) for i in chunk)
+                ids = np.zeros((len(chunk), width), dtype=np.int64)
+                mask = np.zeros((len(chunk), width), dtype=np.int64)
+                for row, i in enumerate(chunk):
+                    n = len(encoded[i].ids)
+                    ids[row, :n] = encoded[i].ids
+                    mask[row, :n] = 1
+                feed = {"input_ids": ids}
                 if "attention_mask" in input_names:
-                    feed["attention_mask"] = np.array(
-                        [e.attention_mask for e in enc], dtype=np.int64
-                    )
+                    feed["attention_mask"] = mask
                 logits = session.run(None, feed)[0]
                 logits = logits - logits.max(axis=1, keepdims=True)
                 probs = np.exp(logits)
                 probs /= probs.sum(axis=1, keepdims=True)
-                top = probs.argmax(axis=1)
-                for row, i in zip(probs, top):
-                    out.append([{"label": labels[int(i)], "score": float(row[i])}])
+                for row, i in enumerate(chunk):
+                    top = int(probs[row].argmax())
+                    out[i] = [{"label": labels[top], "score": float(probs[row, top])}]
             return out
 
         return predict
