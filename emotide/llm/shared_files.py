@@ -1,0 +1,24 @@
+"""Binary files in the shared work folder, opened inside tasks."""
+
+from __future__ import annotations
+
+import posixpath
+
+from pyarrow import NativeFile, fs
+
+
+def _resolve(path: str) -> tuple[fs.FileSystem, str]:
+    return fs.FileSystem.from_uri(path) if ":" in path.split("/")[0] else (fs.LocalFileSystem(), path)
+
+
+def create(path: str) -> NativeFile:
+    """Open a new file for writing, with its folder."""
+    system, name = _resolve(path)
+    system.create_dir(posixpath.dirname(name), recursive=True)
+    return system.open_output_stream(name, compression=None)
+
+
+def open_file(path: str) -> NativeFile:
+    """Open a file for reading from any position."""
+    system, name = _resolve(path)
+    return system.open_input_file(name)

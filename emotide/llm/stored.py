@@ -1,0 +1,27 @@
+"""Intermediate tables in the shared work folder, and broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from emotide.session import new_run_dir
+
+BROADCAST_ROWS = 1_000_000
+#: Narrow tables up to this many rows are sent to every executor.
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table to the shared work folder and read it from there.
+
+    This cuts the lineage: after the loss of an executor later steps read the
+    files again instead of repeating the work before them.
+    """
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast if a stored table is small; otherwise Spark shuffles both sides."""
+    return F.broadcast(table) if table.count() <= max_rows else table
