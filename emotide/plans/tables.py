@@ -26,6 +26,7 @@ from emotide.operators.prepare import prepare_sentences
 from emotide.operators.scored import with_scored
 from emotide.session import new_run_dir, read_table
 from emotide.sources import feed as fd
+from emotide.sources.feed import stream_path
 from emotide.streaming.feed_jobs import current_posts, run_ingest
 
 UPSERT_COLUMNS = [
@@ -142,9 +143,9 @@ def start_incremental_scoring(
     the checkpoint (``out/checkpoint``) records each committed batch, so a
     new run resumes after the last one and no file is scored twice.
     """
-    schema = spark.read.option("pathGlobFilter", file_glob).parquet(source).schema
-    reader = spark.readStream.option("pathGlobFilter", file_glob).option("maxFilesPerTrigger", max_files_per_batch)
-    stream = reader.schema(schema).parquet(source)
+    path = stream_path(source, file_glob)
+    schema = spark.read.parquet(path).schema
+    stream = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch).schema(schema).parquet(path)
     writer = (
         scored_stream(stream, scorer)
         .writeStream.format("parquet")

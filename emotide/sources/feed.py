@@ -125,11 +125,21 @@ def feed_validation(feed: DataFrame) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, folder: str, file_glob: str = "feed*.parquet", max_files: int | None = None) -> DataFrame:
-    """The feed table folder as a stream of new files (in arrival order)."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("pathGlobFilter", file_glob)
+    """The feed tables of a folder, single files or folders of part files, as a stream of new files."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(stream_path(folder, file_glob))
+
+
+def stream_path(folder: str, file_glob: str) -> str:
+    """A path pattern for a stream over the tables that ``file_glob`` names.
+
+    Streams take a single file only through a pattern, so a plain name gets a
+    one-letter character class at its end.
+    """
+    name = file_glob if any(c in file_glob for c in "*?[{") else f"{file_glob[:-1]}[{file_glob[-1]}]"
+    return f"{folder.rstrip('/')}/{name}"
 
 
 # DuckDB statements over a ``feed`` view: each delivery with its refusal

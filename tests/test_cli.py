@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import tables
+from table_helpers import tables
 from emotide.__main__ import available, main
 
 

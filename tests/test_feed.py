@@ -15,7 +15,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_helpers import tables
 from emotide.functions.scorers import KeywordScorer
 from emotide.functions.text import clean_text_sql
 from emotide.sources import feed as fd

@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_helpers import tables
 from emotide.functions.text import step_sql
 from emotide.operators import annotations as an
 from emotide.operators import tags

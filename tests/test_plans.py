@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 
-from conftest import tables
+from table_helpers import tables
 from emotide.functions.scorers import KeywordScorer
 from emotide.operators.inference import classify, score_sentences
 from emotide.operators.prepare import prepare_sentences

@@ -8,7 +8,7 @@ import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
-from conftest import tables
+from table_helpers import tables
 from emotide.functions.scorers import KeywordScorer, Scorer
 from emotide.operators.inference import classify, flatten_predictions, score_sentences
 from emotide.operators.prepare import prepare_sentences
