@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emotide.llm.stored import broadcast_if_small, stored
 from emotide.session import work_dir
 
 
 def _with_least(pairs: DataFrame) -> DataFrame:
-    """Rows (u, v, m): m is the least of u and all its neighbours v."""
-    least = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return pairs.join(least.select("u", F.least("u", "m").alias("m")), "u")
+    """Rows (u, v, m): m is the least of u and all its neighbours v.
+
+    The minima are written first. A small table of them is broadcast; a large
+    one is joined in a way that lets Spark split the rows of a hot node.
+    """
+    least = stored(pairs.groupBy("u").agg(F.least("u", F.min("v")).alias("m")), "least-neighbours")
+    return pairs.join(broadcast_if_small(least), "u")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from emotide.llm.components import connected_components
 from emotide.llm.shingles import hash_family, shingle_hashes, signature
+from emotide.llm.stored import broadcast_if_small, stored
 from emotide.session import ensure_importable, table_path, work_dir
 
 BANDS, ROWS = 32, 6
@@ -94,10 +95,12 @@ def _links(threshold: int, group: pd.DataFrame) -> pd.DataFrame:
 
 def _candidate_links(sketches: DataFrame) -> DataFrame:
     """Tie each distinct set to the least set in each of its bands' buckets."""
-    buckets = sketches.where("digest is not null").select("digest", F.explode("bands").alias("bucket"))
+    sets = sketches.where("digest is not null").groupBy("digest").agg(F.first("bands").alias("bands"))
+    buckets = sets.select("digest", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+    shared = stored(shared.where("least <> most").select("bucket", "least"), "shared-buckets")
     return (
-        buckets.join(shared.where("least <> most").select("bucket", "least"), "bucket")
+        buckets.join(broadcast_if_small(shared), "bucket")
         .where("digest <> least")
         .select("digest", "least")
     )
