@@ -56,12 +56,12 @@ def with_repetition_counts(docs: DataFrame) -> DataFrame:
         F.lit(0).cast("long"),
         lambda total, part: total + part,
     )
-    visible = F.translate(text, " \t\n\x0b\f\r", "")
+    spaces, symbols = F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]")), F.regexp_count(text, F.lit("[#*$%&|<>]"))
     return docs.withColumns(
         {
             "n_words": F.size("__h").cast("long"),
-            "word_chars": F.length(visible).cast("long"),
-            "n_symbols": (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long"),
+            "word_chars": (F.length(text) - spaces).cast("long"),
+            "n_symbols": symbols.cast("long"),
             "n_dup_lines": (F.size("__lines") - F.size(F.array_distinct("__lines"))).cast("long"),
             "n_repeat_words": covered,
         }
