@@ -19,7 +19,9 @@ transformer classifier.
 from __future__ import annotations
 
 import math
+import os
 import re
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -177,67 +179,82 @@ def loaded(scorer: Scorer) -> BatchFn:
     return fn
 
 
+MODEL_FILES = ("model.onnx", "tokenizer.json", "labels.txt")
+
+
 class OnnxEmotionScorer(Scorer):
     """A transformer text classifier exported to ONNX, run on executors.
 
-    ``model_dir`` must be readable by every executor and hold ``model.onnx``,
-    ``tokenizer.json`` and ``labels.txt`` (one label per line, in logit
-    order). Texts are truncated to ``max_length`` tokens instead of failing,
-    and fed to the model in mini-batches of ``batch_size`` texts of similar
-    length (pad id 0). Each text gets
-    the top label and its softmax probability.
+    The model is ``model.onnx``, ``tokenizer.json`` and ``labels.txt`` (one
+    label per line, in logit order), either in ``model_dir``, which every
+    executor must be able to read, or as ``files``, their contents by name,
+    which travel with the scorer. Texts over ``max_length`` tokens are scored
+    in windows, whose probabilities are averaged by their token counts.
+    Windows of similar length go to the model in mini-batches of
+    ``batch_size``. Each text gets the top label and its probability.
     """
 
-    def __init__(self, model_dir: str, batch_size: int = 32, max_length: int = 512):
+    def __init__(
+        self,
+        model_dir: str | None = None,
+        batch_size: int = 32,
+        max_length: int = 512,
+        files: dict[str, bytes] | None = None,
+    ):
         self.model_dir = model_dir
+        self.files = files
         self.batch_size = int(batch_size)
         self.max_length = int(max_length)
 
     def cache_key(self) -> tuple:
-        return (type(self).__name__, self.model_dir, self.batch_size, self.max_length)
+        contents = tuple(zlib.crc32(self.files[name]) for name in MODEL_FILES) if self.files else self.model_dir
+        return (type(self).__name__, contents, self.batch_size, self.max_length)
 
-    def load(self) -> BatchFn:
-        import os
+    def _file(self, name: str) -> bytes:
+        if self.files:
+            return self.files[name]
+        with open(os.path.join(self.model_dir, name), "rb") as file:
+            return file.read()
 
+    def load(self) -> BatchFn:
         import numpy as np
         import onnxruntime
         from tokenizers import Tokenizer
 
-        tok = Tokenizer.from_file(os.path.join(self.model_dir, "tokenizer.json"))
+        tok = Tokenizer.from_str(self._file("tokenizer.json").decode())
+        tok.no_padding()
         tok.enable_truncation(self.max_length)
-        with open(os.path.join(self.model_dir, "labels.txt"), encoding="utf-8") as fh:
-            labels = [line.strip() for line in fh if line.strip()]
-        session = onnxruntime.InferenceSession(
-            os.path.join(self.model_dir, "model.onnx"), providers=["CPUExecutionProvider"]
-        )
+        labels = [line.strip() for line in self._file("labels.txt").decode().splitlines() if line.strip()]
+        options = onnxruntime.SessionOptions()
+        options.intra_op_num_threads = options.inter_op_num_threads = 1  # Spark runs a worker per core
+        source = self._file("model.onnx") if self.files else os.path.join(self.model_dir, "model.onnx")
+        session = onnxruntime.InferenceSession(source, options, providers=["CPUExecutionProvider"])
         input_names = {i.name for i in session.get_inputs()}
+        pad = tok.token_to_id("<pad>") or 0
         batch_size = self.batch_size
 
         def predict(texts: Sequence[str]) -> list[list[Prediction]]:
-            # Encode once, then batch texts of similar length together so each
-            # mini-batch pads to a short maximum; results go back in input order.
-            encoded = tok.encode_batch(list(texts))
-            order = sorted(range(len(encoded)), key=lambda i: len(encoded[i].ids))
-            out: list[list[Prediction]] = [[] for _ in texts]
-            for start in range(0, len(order), batch_size):
-                chunk = order[start : start + batch_size]
-                width = max(len(encoded[i].ids) for i in chunk)
-                ids = np.zeros((len(chunk), width), dtype=np.int64)
-                mask = np.zeros((len(chunk), width), dtype=np.int64)
-                for row, i in enumerate(chunk):
-                    n = len(encoded[i].ids)
-                    ids[row, :n] = encoded[i].ids
-                    mask[row, :n] = 1
+            windows = [
+                (number, window.ids)
+                for number, first in enumerate(tok.encode_batch(list(texts)))
+                for window in (first, *first.overflowing)
+            ]
+            windows.sort(key=lambda window: len(window[1]))  # similar lengths need little padding
+            total = np.zeros((len(texts), len(labels)))
+            for start in range(0, len(windows), batch_size):
+                chunk = windows[start : start + batch_size]
+                sizes = np.array([len(ids) for _, ids in chunk])
+                mask = (np.arange(max(1, sizes.max())) < sizes[:, None]).astype(np.int64)
+                ids = np.full(mask.shape, pad, np.int64)
+                ids[mask > 0] = np.concatenate([ids for _, ids in chunk])
                 feed = {"input_ids": ids}
                 if "attention_mask" in input_names:
                     feed["attention_mask"] = mask
                 logits = session.run(None, feed)[0]
-                logits = logits - logits.max(axis=1, keepdims=True)
-                probs = np.exp(logits)
-                probs /= probs.sum(axis=1, keepdims=True)
-                for row, i in enumerate(chunk):
-                    top = int(probs[row].argmax())
-                    out[i] = [{"label": labels[top], "score": float(probs[row, top])}]
-            return out
+                probs = np.exp(logits - logits.max(axis=1, keepdims=True))
+                probs *= np.maximum(sizes, 1)[:, None] / probs.sum(axis=1, keepdims=True)
+                np.add.at(total, [number for number, _ in chunk], probs)
+            total /= total.sum(axis=1, keepdims=True)
+            return [[{"label": labels[row.argmax()], "score": float(row.max())}] for row in total]
 
         return predict

@@ -4,24 +4,18 @@ Tokens are extracted with ``regexp_extract_all`` (JVM) and exploded; counts
 use partial aggregation, so a hashtag carried by a third of all posts
 still leaves each task as a single partial row.
 
-``heavy_hitters`` is the bounded-memory variant: each task keeps a
-Misra-Gries summary of at most ``capacity`` counters over its rows, and
-the summaries are merged by a grouped sum, whose input is bounded by
-tasks x capacity whatever the number of distinct hashtags.
+``heavy_hitters`` is the bounded-memory variant: Spark's frequent-items
+sketch, merged from one sketch per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from emotide.functions.text import emoji_code_points, hashtags, link_host, links, mentions
 from emotide.functions.text import EMOJI_CLASS, SPACE_CLASS, WORD_CLASS, hashtags_sql
 from emotide.operators.scored import with_scored
-from emotide.session import ensure_importable
 
 
 def hashtag_rows(posts: DataFrame, text_col: str = "tweet_text", keep=()) -> DataFrame:
@@ -53,18 +47,19 @@ def hashtag_daily_top(posts: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def occurrence_counts(items: F.Column, name: str) -> F.Column:
-    """Array of ``(name, n)`` structs: each distinct item of ``items`` with its count."""
-    return F.transform(
-        F.array_distinct(items),
-        lambda h: F.struct(h.alias(name), F.size(F.filter(items, lambda x: x.eqNullSafe(h))).alias("n")),
-    )
-
-
 def _occurrences(posts: DataFrame, items: F.Column, name: str, total: str, rows: str) -> DataFrame:
-    """Per item: all occurrences (``total``) and rows holding it at least once (``rows``)."""
+    """Per item: all occurrences (``total``) and rows holding it at least once (``rows``).
+
+    Each row's items are sorted; a run of equal ones starts where an item
+    differs from the one before, and ends where the next run starts.
+    """
+    starts = "filter(sequence(0, size(_items) - 1), i -> i = 0 or not (_items[i] <=> _items[greatest(i - 1, 0)]))"
+    runs = f"transform(_starts, (s, j) -> struct(_items[s] AS `{name}`, coalesce(get(_starts, j + 1), size(_items)) - s AS n))"
     return (
-        posts.select(F.inline(occurrence_counts(items, name)))
+        posts.select(F.array_sort(items).alias("_items"))
+        .where("size(_items) > 0")
+        .withColumn("_starts", F.expr(starts))
+        .select(F.inline(F.expr(runs)))
         .groupBy(name)
         .agg(F.sum("n").cast("bigint").alias(total), F.count(F.lit(1)).alias(rows))
     )
@@ -86,43 +81,21 @@ def emoji_counts(posts: DataFrame, text_col: str = "tweet_text") -> DataFrame:
     return _occurrences(posts, emoji_code_points(text_col), "code_point", "occurrences", "posts")
 
 
-def _misra_gries(counts: dict, capacity: int) -> dict:
-    """Reduce a counter map to at most ``capacity`` entries, Misra-Gries style."""
-    if len(counts) <= capacity:
-        return counts
-    cut = sorted(counts.values(), reverse=True)[capacity]
-    return {k: v - cut for k, v in counts.items() if v > cut}
-
-
-def heavy_hitters(
-    items: DataFrame, item_col: str, support: float = 0.01, error: float = 0.005, capacity: int | None = None
-) -> DataFrame:
+def heavy_hitters(items: DataFrame, item_col: str, support: float = 0.01, error: float = 0.005) -> DataFrame:
     """Items whose frequency may exceed ``support`` x N, with estimated counts.
 
-    One pass, bounded memory per task. Every item above ``support`` x N is
-    returned and none below ``(support - error)`` x N; each estimate is at
-    most N / (capacity + 1) below the true count, and never above it.
+    One pass with a frequent-items sketch of bounded size per task. Every item
+    above ``support`` x N is returned and none below ``(support - error)`` x N.
     """
-    if capacity is None:
-        capacity = int(2 / error)
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary: dict = {}
-        for batch in batches:
-            for item, n in batch[item_col].value_counts(dropna=True).items():
-                summary[item] = summary.get(item, 0) + int(n)
-            summary = _misra_gries(summary, capacity)
-        yield pd.DataFrame({item_col: list(summary.keys()), "_count": list(summary.values())})
-
-    schema = f"{item_col} string, _count long"
-    ensure_importable(items.sparkSession)
-    parts = items.select(item_col).mapInPandas(summarise, schema)
-    merged = parts.groupBy(item_col).agg(F.sum("_count").alias("estimate"))
-    # N comes from a plain count in the JVM, so the Python pass runs once.
-    total = items.where(F.col(item_col).isNotNull()).agg(F.count(F.lit(1))).scalar()
-    threshold = (support - error / 2) * total
-    return merged.where(F.col("estimate") >= threshold).select(
-        item_col, F.col("estimate").cast("bigint").alias("posts")
+    least = support - error / 2
+    most = int(1 / least) + 1  # no more items than this can reach the least share
+    sketch = F.expr(f"approx_top_k(`{item_col}`, {most}, {max(most, int(40 / error))})")
+    return (
+        items.where(F.col(item_col).isNotNull())
+        .agg(sketch.alias("top"), F.count(F.lit(1)).alias("total"))
+        .select("total", F.inline("top"))
+        .where(F.col("count") >= least * F.col("total"))
+        .select(F.col("item").alias(item_col), F.col("count").cast("bigint").alias("posts"))
     )
 
 

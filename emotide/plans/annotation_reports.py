@@ -13,7 +13,7 @@ from emotide.session import new_run_dir, read_table, work_dir
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, folder, "annotations"), read_table(spark, folder, "emotion_labels", spread_rows=False)
+    return read_table(spark, folder, "annotations"), read_table(spark, folder, "emotion_labels")
 
 
 def annotation_majority(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ the deterministic keyword scorer unless a scorer is passed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emotide.functions import text
 from emotide.functions.scorers import Scorer
@@ -117,6 +118,18 @@ def classify_emotion(spark: SparkSession, folder: str, scorer: Scorer | None = N
     return _scored(spark, folder, scorer).select("post_id", "sentence", "label", "score")
 
 
+def classify_with_pretrained_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean sentences with the label and probability that the stored transformer gives them.
+
+    The table ``emotion_model`` holds the model's three files.
+    """
+    from emotide.functions.scorers import MODEL_FILES, OnnxEmotionScorer
+
+    rows = read_table(spark, folder, "emotion_model").where(F.col("file_name").isin(*MODEL_FILES)).collect()
+    scorer = OnnxEmotionScorer(files={row["file_name"]: bytes(row["content"]) for row in rows})
+    return classify_emotion(spark, folder, scorer)
+
+
 def score_sentences(spark: SparkSession, folder: str, scorer: Scorer | None = None) -> DataFrame:
     """Sentences paired with their analysis through the model UDF.
 

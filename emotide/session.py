@@ -49,24 +49,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a DataFrame over all cores when its source has fewer partitions.
-
-    A table stored as one large Parquet row group is read by one task, which
-    would leave the regex-heavy cleaning and scoring stages on one core. At
-    scale the scan has far more partitions than cores and this is a no-op.
-    Filters and column pruning still reach the scan below the exchange.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
-def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = True) -> DataFrame:
-    """Read table ``name`` from a folder of Parquet tables, spread over all cores."""
-    df = spark.read.parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` from a folder of Parquet tables."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 _SHIPPED: set = set()

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from emotide.functions.json_text import json_value
+
 PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField("id", T.LongType()),
@@ -53,7 +55,7 @@ def event_time(text: Column) -> Column:
 
 def refusal_reason(payload: Column) -> Column:
     """Why a payload is refused ('null_payload', 'bad_json', 'bad_id', 'bad_time'), or null."""
-    v = F.try_parse_json(payload)
+    v = json_value(payload)
     id_type = F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
     created = F.variant_get(v, "$.created_at", "variant")
     created_text = F.when(
