@@ -81,15 +81,20 @@ def emoji_counts(posts: DataFrame, text_col: str = "tweet_text") -> DataFrame:
     return _occurrences(posts, emoji_code_points(text_col), "code_point", "occurrences", "posts")
 
 
-def heavy_hitters(items: DataFrame, item_col: str, support: float = 0.01, error: float = 0.005) -> DataFrame:
+def heavy_hitters(
+    items: DataFrame, item_col: str, support: float = 0.01, error: float = 0.005, capacity: int | None = None
+) -> DataFrame:
     """Items whose frequency may exceed ``support`` x N, with estimated counts.
 
     One pass with a frequent-items sketch of bounded size per task. Every item
     above ``support`` x N is returned and none below ``(support - error)`` x N.
+    Estimates are off by at most N / ``capacity``; the sketch tracks four
+    times as many items, since its error is up to 3.5 N over its table's size.
     """
+    capacity = capacity or int(2 / error)
     least = support - error / 2
     most = int(1 / least) + 1  # no more items than this can reach the least share
-    sketch = F.expr(f"approx_top_k(`{item_col}`, {most}, {max(most, int(40 / error))})")
+    sketch = F.expr(f"approx_top_k(`{item_col}`, {most}, {max(most, 4 * capacity)})")
     return (
         items.where(F.col(item_col).isNotNull())
         .agg(sketch.alias("top"), F.count(F.lit(1)).alias("total"))
