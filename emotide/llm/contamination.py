@@ -14,8 +14,12 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 def _terms(text: Column) -> Column:
     """64-bit hashes of a text's words: runs of digits, letters and non-ASCII characters."""
-    words = F.split(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-    return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(word))
+    words = F.split(F.coalesce(text, F.lit("")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
+
+    def lowered(word: Column) -> Column:  # A-Z only; lower() is the fast way where no other letter can change
+        return F.when(F.length(word) == F.octet_length(word), F.lower(word)).otherwise(F.translate(word, UPPER, LOWER))
+
+    return F.transform(F.array_remove(words, ""), lambda word: F.xxhash64(lowered(word)))
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
