@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emotide.llm.contamination import without_passages
 from emotide.llm.language import in_known_language
-from emotide.llm.mixing import mixed_by_form
+from emotide.llm.mixing import mixed_by_topic
 from emotide.llm.near_duplicates import drop_near_duplicates
 from emotide.llm.sharding import shuffled_shards
 from emotide.llm.stored import stored
@@ -33,8 +33,8 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents towards tempered shares of source, language and form."""
-    return mixed_by_form(docs).where("sampled").select(*docs.columns)
+    """Sample documents towards tempered shares of source, language and topic."""
+    return mixed_by_topic(docs).where("sampled").select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

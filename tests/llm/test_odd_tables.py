@@ -48,7 +48,7 @@ def test_odd_tables_keep_their_rows(spark, rows):
         quality.judged(docs, docs.select("doc_id").limit(0)),
         secrets.secret_spans(docs),
         line_spread.without_boilerplate(docs),
-        mixing.mixed_by_form(docs),
+        mixing.mixed_by_topic(docs),
         sharding.shuffled_shards(docs),
         language.with_language(docs, language.learned_languages(docs)),
     ]
