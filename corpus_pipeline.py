@@ -7,6 +7,7 @@ wrote, so a failed run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emotide.llm.contamination import without_passages
 from emotide.llm.language import in_known_language
@@ -33,8 +34,9 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents towards tempered shares of source, language and topic."""
-    return mixed_by_topic(docs).where("sampled").select(*docs.columns)
+    """Sample documents to tempered shares of source, language and topic; rare ones may be repeated."""
+    drawn = mixed_by_topic(docs).where("sampled")
+    return drawn.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
