@@ -15,9 +15,10 @@ ACCESS = r"AKIA[A-Z0-9]{14,}"
 HEX = r"[0-9a-f]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 
-TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+TOKEN = r"[A-Za-z0-9+/_-]{12,}"
 FALSE_DISCOVERIES = 0.001
 BINS = 400
+BLOCK = 256
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/-_"
 
 
@@ -25,7 +26,8 @@ def _matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, stop, found), in code points.
 
     Each match is taken together with the text since the last one; adding up
-    their lengths gives the places.
+    their lengths gives the places. This is done in blocks of matches, since
+    every addition copies the list it adds to.
     """
     whole = f"(?s)(.*?)({pattern}|\\z)"
     pairs = F.arrays_zip(
@@ -34,27 +36,24 @@ def _matches(text: Column, pattern: str) -> Column:
     )
     kind = "array<struct<start:int,stop:int,found:string>>"
     empty = F.array().cast(kind)
-    found = F.aggregate(
-        pairs,
-        F.struct(F.lit(0).alias("at"), empty.alias("all")),
-        lambda done, pair: F.struct(
-            (done["at"] + F.length(pair["gap"]) + F.length(pair["found"])).alias("at"),
-            F.when(pair["found"] == "", done["all"])
-            .otherwise(
-                F.concat(
-                    done["all"],
-                    F.array(
-                        F.struct(
-                            (done["at"] + F.length(pair["gap"])).alias("start"),
-                            (done["at"] + F.length(pair["gap"]) + F.length(pair["found"])).alias("stop"),
-                            pair["found"].alias("found"),
-                        )
-                    ),
-                )
-            )
-            .alias("all"),
-        ),
-    )["all"]
+
+    def placed(done: Column, pair: Column) -> Column:
+        start = done["at"] + F.length(pair["gap"])
+        stop = start + F.length(pair["found"])
+        one = F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found"))
+        added = F.when(pair["found"] == "", done["all"]).otherwise(F.concat(done["all"], F.array(one)))
+        return F.struct(stop.alias("at"), added.alias("all"))
+
+    def block(done: Column, part: Column) -> Column:
+        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
+        return F.concat(done, F.array(F.aggregate(part, F.struct(at.alias("at"), empty.alias("all")), placed)))
+
+    parts = F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")),
+        lambda number: F.slice(pairs, number * BLOCK + 1, F.lit(BLOCK)),
+    )
+    blocks = F.aggregate(parts, F.array().cast(f"array<struct<at:int,all:{kind}>>"), block)
+    found = F.flatten(F.transform(blocks, lambda done: done["all"]))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
