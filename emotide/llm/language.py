@@ -19,6 +19,12 @@ SAMPLE_TEXTS = 64
 SAMPLE_CHARS = 40_000
 #: A language's automaton is built from at most this many characters of this many texts.
 
+CHECK_TEXTS = 256
+STEADY = 500
+MARGIN = 2.0
+#: This many further texts show what a language usually costs per letter. Texts vary less the
+#: longer they are, up to 500 letters; those beyond twice the 99th percentile are strange.
+
 LETTERS = 120
 LANE = 512
 SLICE_CHARS = 2_000_000
@@ -91,6 +97,7 @@ class LanguageModel:
         self.common = np.array(common, np.uint32)
         self.languages = sorted(letters)
         self.tables, self.bits = [], []
+        self.usual: dict[str, tuple[float, float]] = {}
         for lang in self.languages:
             parts = [np.concatenate((self._symbols(text), [BREAK])) for text in letters[lang]]
             sample = np.concatenate(parts)[:SAMPLE_CHARS]
@@ -134,9 +141,10 @@ class LanguageModel:
             out[:, number] = np.bincount(owner, phrases, len(texts)) * self.bits[number]
         return out
 
-    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
-        """Language and score (0 to 1) of each text."""
+    def judge(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float], list[int]]:
+        """Language, score (0 to 1), bits per letter in that language, and length of each text."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
+        rates, sizes = [0.0] * len(texts), [0] * len(texts)
         waiting: list[tuple[int, np.ndarray]] = []
         size = 0
         for number, text in enumerate([*texts, None]):
@@ -146,43 +154,70 @@ class LanguageModel:
                     waiting.append((number, letters))
                     size += len(letters)
             if waiting and (size >= SLICE_CHARS or number == len(texts)):
-                for (at, _), cost in zip(waiting, self.costs([letters for _, letters in waiting])):
+                for (at, letters), cost in zip(waiting, self.costs([letters for _, letters in waiting])):
                     best = int(cost.argmin())
                     names[at] = self.languages[best]
                     rest = np.delete(cost, best)
                     scores[at] = float(1 - cost[best] / rest.min()) if len(rest) else 1.0
+                    rates[at], sizes[at] = float(cost[best] / len(letters)), len(letters)
                 waiting, size = [], 0
-        return names, scores
+        return names, scores, rates, sizes
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
+        """Language and score (0 to 1) of each text."""
+        return self.judge(texts)[:2]
+
+    def learn_usual_costs(self, texts: dict[str, list[str]]) -> None:
+        """Set what texts of each language cost per letter, from texts outside the samples."""
+        for lang, some in texts.items():
+            names, _, rates, sizes = self.judge(some)
+            own = np.array([name == lang for name in names])
+            if own.any():
+                rate, size = np.array(rates)[own], np.array(sizes)[own]
+                middle = float(np.median(rate))
+                excess = (rate - middle) * np.sqrt(np.minimum(size, STEADY))
+                self.usual[lang] = middle, MARGIN * max(float(np.quantile(excess, 0.99)), 1.0)
+
+    def strange(self, name: str, rate: float, size: int) -> bool:
+        """Whether a text costs far more than texts of its best language do."""
+        middle, limit = self.usual.get(name, (0.0, np.inf))
+        return bool((rate - middle) * min(size, STEADY) ** 0.5 > limit)
 
 
 def learned_languages(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of the texts labelled with a language in ``lang``.
 
     Per language the 64 distinct texts with the least hashes give up to 40,000
-    characters in all. Rows without a language or text are ignored.
+    characters in all; the next 256 show what the language usually costs. Rows
+    without a language or text are ignored.
     """
     rows = labelled.where("lang is not null and text is not null").select(
         "lang", "text", F.xxhash64("text").alias("hash")
     )
     order = Window.partitionBy("lang").orderBy("hash")
     chosen = rows.select("lang", "hash").distinct().withColumn("rank", F.row_number().over(order))
-    chosen = chosen.where(F.col("rank") <= SAMPLE_TEXTS).drop("rank")
+    chosen = chosen.where(F.col("rank") <= SAMPLE_TEXTS + CHECK_TEXTS)
     piece = F.substring("text", 1, SAMPLE_CHARS // 16)
-    found = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash").agg(F.min(piece).alias("text"))
+    found = rows.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "hash", "rank").agg(F.min(piece).alias("text"))
     samples: dict[str, list[str]] = {}
+    others: dict[str, list[str]] = {}
     for row in found.orderBy("lang", "hash").collect():
-        samples.setdefault(row["lang"], []).append(row["text"])
-    return LanguageModel(samples)
+        kind = samples if row["rank"] <= SAMPLE_TEXTS else others
+        kind.setdefault(row["lang"], []).append(row["text"])
+    model = LanguageModel(samples)
+    model.learn_usual_costs(others)
+    return model
 
 
-def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def with_language(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:
     """Add ``lang_pred`` and ``score``, judged from the whole ``text`` alone.
 
     The language whose sample describes the text in the fewest bits wins; the
     score is the share of bits it saves over the next one. Null texts, texts
     without a letter, and all texts under a model without languages are
     ``und`` with score 0. Ties go to the first language by name. Columns named
-    ``lang_pred`` or ``score`` are replaced.
+    ``lang_pred`` or ``score`` are replaced. With ``reject``, texts that cost far
+    more than is usual in their best language are ``und`` with score 0, too.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
@@ -191,7 +226,10 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores = shared.value.predict(batch.column("text").to_pylist())
+            names, scores, rates, sizes = shared.value.judge(batch.column("text").to_pylist())
+            for at, judged in enumerate(zip(names, rates, sizes)):
+                if reject and shared.value.strange(*judged):
+                    names[at], scores[at] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 names=[*batch.schema.names, "lang_pred", "score"],
@@ -202,8 +240,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def in_known_language(docs: DataFrame, labelled: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """Documents whose language can be told, with ``lang`` set to it."""
-    found = with_language(docs, learned_languages(labelled))
+    """Documents in a language of the labelled ones, with ``lang`` set to it."""
+    found = with_language(docs, learned_languages(labelled), reject=True)
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
     return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
 
