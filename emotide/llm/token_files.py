@@ -9,7 +9,6 @@ where the block offsets start.
 
 from __future__ import annotations
 
-import os
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -23,22 +22,28 @@ from pyspark.sql import functions as F
 
 from emotide.llm.shared_files import create, open_file
 from emotide.llm.stored import stored
+from emotide.llm.token_ids import default_tokenizer, encoder
 from emotide.session import ensure_importable, new_run_dir, table_path
 
 MAGIC = b"IDBITS01"
 BLOCK = 65_536
-BATCH_CHARS = 1_000_000
 END_ID = 2
 
 
 def pack(ids: np.ndarray, bits: int) -> bytes:
     """Ids as consecutive fields of ``bits`` bits, least bit first."""
     fields = np.ascontiguousarray(ids, "<u4").view(np.uint8).reshape(-1, 4)
+    if bits % 8 == 0:
+        return fields[:, : bits // 8].tobytes()
     return np.packbits(np.unpackbits(fields, axis=1, bitorder="little")[:, :bits], bitorder="little").tobytes()
 
 
 def unpack(data: bytes, bits: int, count: int) -> np.ndarray:
     """The first ``count`` ids of a packed block."""
+    if bits % 8 == 0:
+        whole = np.zeros((count, 4), np.uint8)
+        whole[:, : bits // 8] = np.frombuffer(data, np.uint8).reshape(count, -1)
+        return whole.view("<u4").reshape(-1)
     flat = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little")
     fields = np.zeros((count, 32), np.uint8)
     fields[:, :bits] = flat.reshape(count, bits)
@@ -118,25 +123,6 @@ class TokenFile:
         return np.concatenate(parts) if parts else np.empty(0, "<u4")
 
 
-@lru_cache(1)
-def _tokenizer(path: str):
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
-    from tokenizers import Tokenizer
-
-    return Tokenizer.from_file(path)
-
-
-def _groups(texts: list[str | None]) -> Iterator[list[str]]:
-    group, size = [], 0
-    for text in texts:
-        group.append(text or "")
-        size += len(group[-1])
-        if size >= BATCH_CHARS:
-            yield group
-            group, size = [], 0
-    yield group
-
-
 def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID) -> DataFrame:
     """Encode all texts and write them in ascending order of doc_id, a file per partition.
 
@@ -150,16 +136,14 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, end_id: int = END_ID
     folder = new_run_dir(spark, "token-files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokens = encoder(tokenizer_path)
         part, out = TaskContext.get().partitionId(), None
         path = f"{folder}/{part:06d}-{uuid.uuid4().hex}.ids"
         for batch in batches:
             if out is None:
-                out = TokenFileWriter(path, max(tokenizer.get_vocab_size(), end_id + 1))
-            names = iter(batch.column("doc_id").to_pylist())
-            for group in _groups(batch.column("text").to_pylist()):
-                for found in tokenizer.encode_batch_fast(group, add_special_tokens=False):
-                    out.add(next(names), np.array([*found.ids, end_id], "<u4"))
+                out = TokenFileWriter(path, max(tokens.size, end_id + 1))
+            for name, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+                out.add(name, np.append(tokens.encode(text.as_py()), np.uint32(end_id)))
         if out is not None:
             out.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [path], "n_ids": [out.total]})
@@ -193,7 +177,7 @@ def read_token_files(files: DataFrame) -> DataFrame:
 
     # one row per file, so a single ordered sum is cheap
     before = F.sum("n_ids").over(Window.orderBy("part")) - F.col("n_ids")
-    placed = files.select("path", before.alias("before")).repartition(F.col("path"))
+    placed = files.select("path", before.alias("before")).repartition(max(files.count(), 1))
     return placed.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
@@ -202,5 +186,5 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer_path: str | None
 
     The tokenizer defaults to ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return read_token_files(write_token_files(spark.read.parquet(table_path(folder, "documents")), path))
+    docs = spark.read.parquet(table_path(folder, "documents"))
+    return read_token_files(write_token_files(docs, tokenizer_path or default_tokenizer()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterator
@@ -14,6 +15,16 @@ import regex
 
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 #: How byte-level tokenizers split a text before they look for tokens.
+LETTERS, DIGITS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", "\\t-\\r \\x85\\xa0"
+LATIN_WORD = re.compile(
+    f" ?[{LETTERS}]+| ?[{DIGITS}]+|'(?:s|t|re|ve|m|ll|d)"
+    f"| ?[^{SPACES}{LETTERS}{DIGITS}]+|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+#: The same split for texts without characters from U+0250 on, at twice the speed.
+BEYOND_LATIN = re.compile("[^\x00-ɏ]")
+PRINTED = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_SIGNS = {byte: 256 + n for n, byte in enumerate(sorted(set(range(256)).difference(PRINTED)))}
+#: In the vocabulary, these bytes are written as letters from U+0100 on, and all others as themselves.
 LONE_SPACE = regex.compile(r"(?<=\S) (?=\S)")
 WINDOW_CHARS = 1_000_000
 CACHED_WORDS = 1_000_000
@@ -65,6 +76,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.size = self.tokenizer.get_vocab_size()
         with open(path, encoding="utf-8") as file:
             settings = json.load(file)
@@ -78,28 +90,29 @@ class TextEncoder:
         self.added = [token["content"] for token in settings.get("added_tokens", [])]
         self.known = Words(self._new_word)
 
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
     def _new_word(self, word: str) -> bytes:
         if not word.isascii() and any(unicodedata.category(char) == "Cn" for char in word):
             raise UnknownCharacter(word)
         if len(self.known) >= CACHED_WORDS:
             self.known.clear()
-        self.known[word] = self._ids(word)
-        return self.known[word]
+        # the same for plain words, but quicker
+        plain = word.isascii() and word.isprintable()
+        signs = word.replace(" ", "Ġ") if plain else word.encode().decode("latin-1").translate(BYTE_SIGNS)
+        found = self.model.tokenize(signs)
+        ids = self.known[word] = struct.pack(f"<{len(found)}I", *[token.id for token in found])
+        return ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """Ids of one text, as little-endian unsigned 32-bit integers; a null text has none."""
         text = text or ""
         if self.by_word and not any(token in text for token in self.added):
             try:
-                words = (WORD.findall(window) for window in _windows(text))
+                pattern = LATIN_WORD if text.isascii() or not BEYOND_LATIN.search(text) else WORD
+                words = (pattern.findall(window) for window in _windows(text))
                 return np.frombuffer(b"".join([b"".join(map(self.known.__getitem__, found)) for found in words]), "<u4")
             except UnknownCharacter:
                 pass
-        return np.frombuffer(self._ids(text), "<u4")
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
 
 @lru_cache(1)
