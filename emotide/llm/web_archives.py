@@ -178,7 +178,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                 rows = [describe(*record) for record in read_archive(path)]
                 yield pa.RecordBatch.from_pylist(rows, types)
 
-    return files.select("path").repartition(F.col("path")).mapInArrow(read, RESULT)
+    return files.select("path").repartition(max(files.count(), 1)).mapInArrow(read, RESULT)
 
 
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
