@@ -2,10 +2,12 @@
 
     python -m emotide label_frequencies /data/tables --show 20
     python -m emotide emotion_share_daily /data/tables --out /data/reports/share_daily
+    python -m emotide csv_path_report /data/exports --out /data/reports/exports
     python -m emotide --list
 
 The report is looked up by name among the ``(spark, folder)`` functions of
-:mod:`emotide.plans` and :mod:`emotide.streaming`. With ``--out`` the result
+:mod:`emotide.plans` and :mod:`emotide.streaming`. Path reports read plain
+files instead of tables, from a folder or a single file. With ``--out`` the result
 is written as Parquet (overwriting), otherwise the first rows are shown.
 """
 
@@ -17,14 +19,14 @@ import sys
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emotide.plans import annotation_reports, jobs, reports, tables
+from emotide.plans import annotation_reports, jobs, path_reports, reports, tables
 from emotide.streaming import feed_jobs
 
-MODULES = (reports, jobs, tables, annotation_reports, feed_jobs)
+MODULES = (reports, jobs, path_reports, tables, annotation_reports, feed_jobs)
 
 
 def available() -> dict:
-    """Public functions of (spark, folder, ...) that return a DataFrame."""
+    """Public functions of (spark, folder, ...) or (spark, path, ...) that return a DataFrame."""
     found = {}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
@@ -32,7 +34,7 @@ def available() -> dict:
                 continue
             sig = inspect.signature(fn)
             returns_frame = sig.return_annotation in ("DataFrame", DataFrame)
-            if list(sig.parameters)[:2] == ["spark", "folder"] and returns_frame:
+            if list(sig.parameters)[:2] in (["spark", "folder"], ["spark", "path"]) and returns_frame:
                 found.setdefault(name, fn)
     return found
 
@@ -40,7 +42,7 @@ def available() -> dict:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m emotide", description=__doc__.splitlines()[0])
     parser.add_argument("report", nargs="?", help="report or job name")
-    parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files")
+    parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet files; for a path report, the file or folder to read")
     parser.add_argument("--out", help="write the result as Parquet to this path")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the available names")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emotide.functions.json_text import json_value
+from emotide.functions.json_text import allow_repeated_keys, json_value
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -71,6 +71,7 @@ def refusal_reason(payload: Column) -> Column:
 
 def with_reason(feed: DataFrame) -> DataFrame:
     """The feed with a ``reason`` column, null for valid payloads."""
+    allow_repeated_keys(feed.sparkSession)
     return feed.withColumn("reason", refusal_reason(F.col("payload")))
 
 
