@@ -65,6 +65,11 @@ def predict_labels(model: PipelineModel, rows: DataFrame, keep=("post_id",)) ->
     return scored.select(*keep, F.col("predicted").alias("label"))
 
 
+def score_with_saved_model(path: str, rows: DataFrame, keep=("post_id",)) -> DataFrame:
+    """Predicted labels for rows with ``text``, by the classifier saved at ``path``."""
+    return predict_labels(PipelineModel.load(path), rows, keep)
+
+
 def calibrate(evaluated: DataFrame) -> IsotonicRegressionModel:
     """Isotonic fit of correctness (1/0) on score, over evaluated posts."""
     data = evaluated.select(

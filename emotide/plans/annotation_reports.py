@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotide.operators import annotations as an
-from emotide.operators import models
+from emotide.operators import corrections, keywords, models
 from emotide.operators.dedup import dedup_posts
+from emotide.operators.prepare import prepare_sentences
 from emotide.operators.scored import scored_posts
 from emotide.session import new_run_dir, read_table, work_dir
 
@@ -60,19 +61,56 @@ def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
     return models.calibration_table(evaluated, model)
 
 
+def labelled_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """De-duplicated posts with text and a majority label: post_id, text, label."""
+    majority = an.annotation_majority(*_tables(spark, folder)).select("post_id", "label")
+    posts = dedup_posts(read_table(spark, folder, "posts")).where(F.col("tweet_text").isNotNull())
+    return posts.select("post_id", F.col("tweet_text").alias("text")).join(majority, "post_id")
+
+
+def save_emotion_classifier(spark: SparkSession, folder: str, path: str) -> None:
+    """Train the classifier on all labelled texts but the held-out fold, and save it at ``path``."""
+    train = labelled_texts(spark, folder).where(~models.held_out())
+    models.train_text_classifier(train).write().overwrite().save(path)
+
+
 def train_emotion_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted labels of held-out annotated posts from a classifier trained on the rest.
 
-    Training data: de-duplicated posts with text and a majority label, except
-    the held-out fold (post id divisible by 5). The fitted pipeline is saved
-    under the run folder for scoring jobs.
+    The held-out fold are the posts with an id divisible by 5. The fitted pipeline is
+    saved under the run folder for scoring jobs.
+    """
+    path = f"{new_run_dir(spark, 'emotion_classifier')}/model"
+    save_emotion_classifier(spark, folder, path)
+    test = labelled_texts(spark, folder).where(models.held_out())
+    return models.score_with_saved_model(path, test.drop("label"))
+
+
+def score_posts_with_classifier(posts: DataFrame, path: str) -> DataFrame:
+    """Label all English sentences by the classifier saved at ``path``: post_id, sentence, label.
+
+    The classifier reads the raw text, as in its training.
     """
+    rows = prepare_sentences(posts, keep=("post_id", "tweet_text")).withColumnRenamed("tweet_text", "text")
+    return models.score_with_saved_model(path, rows, keep=("post_id", "sentence"))
+
+
+def score_with_trained_classifier(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Label all English sentences by the classifier saved at ``path``; without a path, train and save one first."""
+    if path is None:
+        path = f"{new_run_dir(spark, 'emotion_classifier')}/model"
+        save_emotion_classifier(spark, folder, path)
+    return score_posts_with_classifier(read_table(spark, folder, "posts"), path)
+
+
+def emotion_lexicon(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty words that mark each human label best."""
+    sentences = prepare_sentences(read_table(spark, folder, "posts"), keep=("post_id",))
+    return keywords.emotion_lexicon(sentences, an.annotation_majority(*_tables(spark, folder)))
+
+
+def corrected_emotion_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily shares of the basic emotions, as predicted and as corrected by human labels."""
     annotations, labels = _tables(spark, folder)
-    majority = an.annotation_majority(annotations, labels).select("post_id", "label")
-    posts = dedup_posts(read_table(spark, folder, "posts")).where(F.col("tweet_text").isNotNull())
-    labelled = posts.select("post_id", F.col("tweet_text").alias("text")).join(majority, "post_id")
-    train = labelled.where(~models.held_out())
-    test = labelled.where(models.held_out())
-    model = models.train_text_classifier(train)
-    model.write().overwrite().save(f"{new_run_dir(spark, 'emotion_classifier')}/model")
-    return models.predict_labels(model, test.drop("label"))
+    scored = scored_posts(read_table(spark, folder, "posts"), keep=("post_id", "created_at"))
+    return corrections.corrected_emotion_trend(scored, an.annotation_majority(annotations, labels), labels)

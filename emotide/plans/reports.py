@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from emotide.functions import text
 from emotide.functions.scorers import Scorer
 from emotide.operators import authors as au
+from emotide.operators import conversations, events, subjects
 from emotide.operators import prepare as pr
 from emotide.operators import quality as qu
 from emotide.operators import summary as su
@@ -306,3 +307,24 @@ def approx_distinct_authors_daily(spark: SparkSession, folder: str) -> DataFrame
 def sample_posts_for_review(spark: SparkSession, folder: str, k: int = 50, seed: int | None = None) -> DataFrame:
     return qu.sample_posts_for_review(_scored(spark, folder), k, seed)
 
+
+# -- events, subjects and conversations ------------------------------------------
+
+def event_emotion_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Emotion mix before, during and after each surge of posting."""
+    return events.event_emotion_report(_scored(spark, folder))
+
+
+def event_keywords(spark: SparkSession, folder: str) -> DataFrame:
+    """The words that set each surge of posting apart from the days before it."""
+    return events.event_keywords(_scored(spark, folder))
+
+
+def subject_emotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Emotions per day in posts about each subject of the election."""
+    return subjects.subject_emotions(scored_posts(_posts(spark, folder), keep=("created_at", "tweet_text")))
+
+
+def conversation_emotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, span and prevailing emotion of whole reply conversations."""
+    return conversations.conversation_emotions(_posts(spark, folder), _scored(spark, folder))
