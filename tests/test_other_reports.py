@@ -122,7 +122,7 @@ def test_union_keeps_every_row(spark):
 
 def test_incremental_runs_equal_one_full_scoring(spark):
     folder = tables("sf0.01")
-    posts = read_table(spark, folder, "posts", spread_rows=False)
+    posts = read_table(spark, folder, "posts")
     staged = tempfile.mkdtemp(prefix="posts-parts-") + "/parts"
     posts.withColumn("_part", F.ntile(5).over(Window.orderBy("ingested_at", "post_id"))).write.partitionBy("_part").parquet(staged)
     source = tempfile.mkdtemp(prefix="posts-source-")
