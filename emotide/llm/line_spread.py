@@ -13,6 +13,8 @@ SKETCH_BITS = 12
 NEAR = 0.15
 #: Estimates within this share of the threshold are counted exactly; it is nine standard errors.
 
+WHITE_SPACE = " \t\n\v\f\r"
+
 
 def boilerplate_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """Hashes of lines found on at least ``min_sites`` sites, from rows (line, site, doc, at).
@@ -53,7 +55,7 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
     lines = (
         keyed.select("doc", F.coalesce("source", F.lit("")).alias("site"), F.posexplode(F.split("text", "\n")))
         .where(F.col("col").rlike(r"[^\x20\x09-\x0D]"))
-        .select("doc", "site", F.col("pos").alias("at"), F.xxhash64(F.trim("col")).alias("line"))
+        .select("doc", "site", F.col("pos").alias("at"), F.xxhash64(F.btrim("col", F.lit(WHITE_SPACE))).alias("line"))
     )
     boilerplate = broadcast_if_small(stored(boilerplate_lines(lines, min_sites), "boilerplate"))
     removed = (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -38,6 +40,30 @@ def test_lines_of_many_sites_stay_once(spark):
     assert (found[20]["text"], found[21]["text"], found[20]["n_lines"]) == (None, "", 0)
 
 
+def test_white_space_around_shared_lines_does_not_matter(spark):
+    rows = [(i, f"own {i}\n" + ("\tshared line\r" if i % 2 else "shared line \v"), "en", f"s{i}") for i in range(8)]
+    texts = [row["text"] for row in line_spread.without_boilerplate(_docs(spark, rows), min_sites=5).collect()]
+    assert sum("shared" in text for text in texts) == 1
+
+
+def test_lines_match_a_plain_count_of_sites(spark):
+    rng = random.Random(6)
+    lines = [f"line {i}" for i in range(30)]
+    rows = [
+        (i, "\n".join(rng.choices(lines, [9] * 3 + [1] * 27, k=rng.randint(0, 6))), "en", f"s{rng.randrange(9)}")
+        for i in range(120)
+    ]
+    sites, holders = {}, {}
+    for doc_id, text, _, site in rows:
+        for line in filter(None, text.split("\n")):
+            sites.setdefault(line, set()).add(site)
+            holders.setdefault(line, []).append(doc_id)
+    found = {row["doc_id"]: row["text"] for row in line_spread.without_boilerplate(_docs(spark, rows), 6).collect()}
+    left = [line for text in found.values() for line in text.split("\n") if line]
+    for line, where in sites.items():
+        assert left.count(line) == (1 if len(where) >= 6 else len(holders[line])), line
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None), (1, None, None, None), (None, "a b", None, "s")]])
 def test_odd_tables_keep_their_rows(spark, rows):
     docs, items = _docs(spark, rows), spark.createDataFrame([], "item_id long, text string")
