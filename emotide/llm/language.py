@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from collections import Counter
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,12 +24,14 @@ MARGIN = 2.0
 #: This many further texts show what a language usually costs per letter. Texts vary less the
 #: longer they are, up to 500 letters; those beyond twice the 99th percentile are strange.
 
-LETTERS = 120
 LANE = 512
 SLICE_CHARS = 2_000_000
 UNKNOWN = "und"
 
-PAD, BREAK, GAP, RARE = 0, 1, 2, 3
+GAP, BREAK, PAD = 0x00, 0xFE, 0xFF
+#: Between words, between texts and behind a text. UTF-8 has no such bytes in letters.
+STAY, NEVER = 0, 1
+#: The first two columns of an automaton's table: stay in a state, and match nothing.
 
 
 @cache
@@ -45,9 +46,13 @@ def _lower_letters() -> np.ndarray:
 
 
 def _letters(text: str) -> np.ndarray:
-    """Lower-case letters of a text, with a single 0 for each run of anything else."""
+    """Bytes of the lower-case letters of a text, with a single 0 for each run of anything else.
+
+    Bytes instead of letters keep the automata narrow in every script.
+    """
     codes = _lower_letters()[np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)]
-    return codes[(codes > 0) | np.concatenate(([True], codes[:-1] > 0))] if len(codes) else codes
+    codes = codes[(codes > 0) | np.concatenate(([True], codes[:-1] > 0))] if len(codes) else codes
+    return np.frombuffer(codes.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)
 
 
 def suffix_automaton(symbols: np.ndarray, alphabet: int) -> np.ndarray:
@@ -88,51 +93,44 @@ class LanguageModel:
     """Suffix automata of sample texts, one per language."""
 
     def __init__(self, samples: dict[str, list[str]]) -> None:
-        letters = {lang: [_letters(text) for text in texts] for lang, texts in samples.items()}
-        counts: Counter = Counter()
-        for texts in letters.values():
-            for text in texts:
-                counts.update(text[text > 0].tolist())
-        common = sorted(letter for letter, _ in counts.most_common(LETTERS))
-        self.common = np.array(common, np.uint32)
-        self.languages = sorted(letters)
-        self.tables, self.bits = [], []
+        self.languages = sorted(samples)
+        self.tables, self.bits, self.columns = [], [], []
         self.usual: dict[str, tuple[float, float]] = {}
         for lang in self.languages:
-            parts = [np.concatenate((self._symbols(text), [BREAK])) for text in letters[lang]]
+            parts = [np.append(_letters(text), np.uint8(BREAK)) for text in samples[lang]]
             sample = np.concatenate(parts)[:SAMPLE_CHARS]
-            table = suffix_automaton(sample, len(common) + 4)
-            table[:, [BREAK, RARE]] = -1  # never match
-            table[:, PAD] = np.arange(len(table))
+            used = np.setdiff1d(sample, [BREAK])
+            # bytes that the sample lacks match nothing
+            column = np.full(256, NEVER, np.uint8)
+            column[used] = np.arange(len(used)) + 2
+            column[PAD] = STAY
+            table = suffix_automaton(column[sample], len(used) + 2)
+            table[:, NEVER] = -1
+            table[:, STAY] = np.arange(len(table))
             self.tables.append(table)
+            self.columns.append(column)
             self.bits.append(np.log2(len(sample) + 1))
 
-    def _symbols(self, letters: np.ndarray) -> np.ndarray:
-        if not len(self.common):
-            return np.full(len(letters), GAP)
-        at = np.minimum(np.searchsorted(self.common, letters), len(self.common) - 1)
-        return np.where(letters == 0, GAP, np.where(self.common[at] == letters, at + 4, RARE))
-
     def costs(self, texts: list[np.ndarray]) -> np.ndarray:
         """Bits that each text takes in phrases of each language's sample.
 
         A phrase is the longest match from where the last one ended. Texts are
-        parsed side by side in lanes of 512 symbols; a lane starts a phrase.
+        parsed side by side in lanes of 512 bytes; a lane starts a phrase.
         """
         lanes = [max(1, -(-len(text) // LANE)) for text in texts]
         owner = np.repeat(np.arange(len(texts)), lanes)
         grid = np.full((sum(lanes), LANE), PAD, np.uint8)
         flat, start = grid.reshape(-1), 0
         for text, count in zip(texts, lanes):
-            flat[start : start + len(text)] = self._symbols(text)
+            flat[start : start + len(text)] = text
             start += count * LANE
-        columns = np.ascontiguousarray(grid.T).astype(np.int64)
+        grid = np.ascontiguousarray(grid.T)
         out = np.empty((len(texts), len(self.tables)))
         for number, table in enumerate(self.tables):
             width, steps = table.shape[1], table.reshape(-1)
             state = np.zeros(len(owner), np.int64)
             phrases = np.ones(len(owner), np.int64)
-            for column in columns:
+            for column in self.columns[number][grid].astype(np.int64):
                 after = steps[state * width + column]
                 ended = np.flatnonzero(after < 0)
                 phrases[ended] += 1
@@ -142,7 +140,7 @@ class LanguageModel:
         return out
 
     def judge(self, texts: list[str | None]) -> tuple[list[str], list[float], list[float], list[int]]:
-        """Language, score (0 to 1), bits per letter in that language, and length of each text."""
+        """Language, score (0 to 1), bits per byte in that language, and length of each text."""
         names, scores = [UNKNOWN] * len(texts), [0.0] * len(texts)
         rates, sizes = [0.0] * len(texts), [0] * len(texts)
         waiting: list[tuple[int, np.ndarray]] = []
@@ -188,7 +186,7 @@ def learned_languages(labelled: DataFrame) -> LanguageModel:
     """Fit on a bounded sample of the texts labelled with a language in ``lang``.
 
     Per language the 64 distinct texts with the least hashes give up to 40,000
-    characters in all; the next 256 show what the language usually costs. Rows
+    bytes of letters in all, from their first 2,500 characters each; the next 256 show what the language usually costs. Rows
     without a language or text are ignored.
     """
     rows = labelled.where("lang is not null and text is not null").select(
@@ -209,41 +207,43 @@ def learned_languages(labelled: DataFrame) -> LanguageModel:
     return model
 
 
-def with_language(docs: DataFrame, model: LanguageModel, reject: bool = False) -> DataFrame:
-    """Add ``lang_pred`` and ``score``, judged from the whole ``text`` alone.
+def with_language(
+    docs: DataFrame, model: LanguageModel, reject: bool = False, names: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Add ``lang_pred`` and ``score``, or ``names``, judged from the whole ``text`` alone.
 
     The language whose sample describes the text in the fewest bits wins; the
     score is the share of bits it saves over the next one. Null texts, texts
     without a letter, and all texts under a model without languages are
-    ``und`` with score 0. Ties go to the first language by name. Columns named
-    ``lang_pred`` or ``score`` are replaced. With ``reject``, texts that cost far
+    ``und`` with score 0. Ties go to the first language by name. Columns of these
+    names are replaced. With ``reject``, texts that cost far
     more than is usual in their best language are ``und`` with score 0, too.
     """
     spark = docs.sparkSession
     ensure_importable(spark)
     shared = spark.sparkContext.broadcast(model)
-    docs = docs.drop("lang_pred", "score")
+    docs = docs.drop(*names)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, scores, rates, sizes = shared.value.judge(batch.column("text").to_pylist())
-            for at, judged in enumerate(zip(names, rates, sizes)):
+            found, scores, rates, sizes = shared.value.judge(batch.column("text").to_pylist())
+            for at, judged in enumerate(zip(found, rates, sizes)):
                 if reject and shared.value.strange(*judged):
-                    names[at], scores[at] = UNKNOWN, 0.0
+                    found[at], scores[at] = UNKNOWN, 0.0
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                names=[*batch.schema.names, "lang_pred", "score"],
+                [*batch.columns, pa.array(found, pa.string()), pa.array(scores, pa.float64())],
+                names=[*batch.schema.names, *names],
             )
 
-    schema = StructType([*docs.schema.fields]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([*docs.schema.fields]).add(names[0], "string").add(names[1], "double")
     return docs.mapInArrow(predict, schema)
 
 
 def in_known_language(docs: DataFrame, labelled: DataFrame, min_score: float = 0.0) -> DataFrame:
-    """Documents in a language of the labelled ones, with ``lang`` set to it."""
-    found = with_language(docs, learned_languages(labelled), reject=True)
-    kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score))
-    return kept.withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    """Documents in a language of the labelled ones, with ``lang`` set to it; other columns stay."""
+    found = with_language(docs, learned_languages(labelled), reject=True, names=("__lang", "__score"))
+    kept = found.where((F.col("__lang") != UNKNOWN) & (F.col("__score") >= min_score))
+    return kept.withColumn("lang", F.col("__lang")).select(*docs.columns)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
