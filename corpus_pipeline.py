@@ -7,11 +7,10 @@ wrote, so a failed run loses one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from emotide.llm.contamination import without_passages
 from emotide.llm.language import in_known_language
-from emotide.llm.mixing import mixed_by_topic
+from emotide.llm.mixing import sampled_documents
 from emotide.llm.near_duplicates import drop_near_duplicates
 from emotide.llm.sharding import shuffled_shards
 from emotide.llm.stored import stored
@@ -35,8 +34,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def sample_to_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Sample documents to tempered shares of source, language and topic; rare ones may be repeated."""
-    drawn = mixed_by_topic(docs).where("sampled")
-    return drawn.withColumn("__copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+    return sampled_documents(docs)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
