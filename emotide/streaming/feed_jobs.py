@@ -9,9 +9,10 @@ repeats a message:
 * ``foreachBatch`` sinks write each micro-batch to ``<sink>/batch_id=<n>``
   with overwrite, so a batch replayed after a failure replaces its own
   earlier partial output;
-* per-key state (first delivery of a payload, current version of a post)
-  lives in the state store via ``applyInPandasWithState``, versioned with
-  the checkpoint; only the few columns the state needs cross to Python.
+* per-key state (first delivery of a payload, current version of a post) is
+  that of a streaming aggregation, kept in Spark's state store and versioned
+  with the checkpoint. For many keys, let RocksDB hold it
+  (``spark.sql.streaming.stateStore.providerClass``).
 
 Tables such as "latest version of each post" are merge-on-read: sinks hold
 change rows, and the current table is the newest change per key, computed
@@ -20,21 +21,17 @@ with a partial aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from emotide.functions.scorers import KeywordScorer, Scorer, keyword_score_sql
 from emotide.functions.text import clean_text, clean_text_sql, hashtags, hashtags_sql
 from emotide.operators.dedup import latest_by_key
 from emotide.operators.inference import classify
 from emotide.operators.prepare import eligible_condition, prepare_sentences
-from emotide.session import ensure_importable, new_run_dir
+from emotide.session import new_run_dir
 from emotide.sources import feed as fd
 
 POST_FIELDS = [
@@ -155,48 +152,37 @@ def stream_clean_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- de-duplication of redelivered payloads ----------------------------------------
 
-KEPT_SCHEMA = "delivery_id bigint, post_id bigint, arrived_at timestamp_ntz, created_at timestamp_ntz, tweet_text string"
+KEPT_FIELDS = ("delivery_id", "post_id", "arrived_at", "created_at", "tweet_text")
+KEPT_SCHEMA = (
+    "key string, delivery_id bigint, post_id bigint, arrived_at timestamp_ntz, created_at timestamp_ntz, tweet_text string"
+)
 
 
-def _keep_first(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest delivery of a payload the first time it is seen."""
-    frames = list(batches)
-    if state.exists or not frames:
-        return
-    rows = pd.concat(frames, ignore_index=True)
-    first = rows.loc[[rows["delivery_id"].idxmin()]]
-    state.update((int(first["delivery_id"].iloc[0]),))
-    yield first[["delivery_id", "post_id", "arrived_at", "created_at", "tweet_text"]]
+def _first_deliveries(rows: DataFrame) -> DataFrame:
+    """The delivery with the least id of each payload key."""
+    return rows.groupBy("key").agg(F.min_by(F.struct(*KEPT_FIELDS), "delivery_id").alias("first")).select("key", "first.*")
 
 
 def start_dedup(stream: DataFrame, out: str, available_now: bool = True) -> StreamingQuery:
-    """Keep the first delivery of each distinct valid payload; count hashtags per hour.
+    """Keep the first delivery of each distinct valid payload.
 
-    State is one small row per distinct payload (keyed by its SHA-256), kept
-    for good, so a copy is dropped however late it arrives. Sinks:
-    ``out/kept`` and ``out/hashtags`` (per-batch hourly hashtag counts).
+    Spark's state store holds one row per payload (keyed by its SHA-256), for good,
+    so a copy is dropped however late it arrives. Each batch writes the rows of the
+    payloads that it met to ``out/kept``; :func:`kept_deliveries` reads them.
     """
-    ensure_importable(stream.sparkSession)
     checked = fd.with_reason(stream).where(F.col("reason").isNull())
-    posts = fd.parse_posts(checked).select(
-        fd.payload_key(F.col("payload")).alias("key"),
-        "delivery_id",
-        "post_id",
-        "arrived_at",
-        "created_at",
-        "tweet_text",
-    )
-    kept = posts.groupBy("key").applyInPandasWithState(
-        _keep_first, KEPT_SCHEMA, "first_delivery bigint", "append", GroupStateTimeout.NoTimeout
-    )
+    posts = fd.parse_posts(checked).withColumn("key", fd.payload_key(F.col("payload")))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         batch.write.mode("overwrite").parquet(_batch_path(f"{out}/kept", batch_id))
-        hourly_hashtags(batch).write.mode("overwrite").parquet(_batch_path(f"{out}/hashtags", batch_id))
-        batch.unpersist()
 
-    return _run(kept.writeStream.foreachBatch(write_batch), f"{out}/checkpoint", available_now)
+    writer = _first_deliveries(posts).writeStream.outputMode("update").foreachBatch(write_batch)
+    return _run(writer, f"{out}/checkpoint", available_now)
+
+
+def kept_deliveries(spark: SparkSession, out: str) -> DataFrame:
+    """The first delivery of every payload that the stream has met so far."""
+    return _first_deliveries(_read_sink(spark, f"{out}/kept", KEPT_SCHEMA))
 
 
 def hourly_hashtags(kept: DataFrame) -> DataFrame:
@@ -220,49 +206,32 @@ def run_dedup(spark: SparkSession, folder: str) -> str:
 
 def stream_dedup_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Deliveries kept by streaming de-duplication: delivery_id, post_id, arrived_at."""
-    out = run_dedup(spark, folder)
-    return _read_sink(spark, f"{out}/kept", KEPT_SCHEMA).select("delivery_id", "post_id", "arrived_at")
+    return kept_deliveries(spark, run_dedup(spark, folder)).select("delivery_id", "post_id", "arrived_at")
 
 
 def stream_hourly_hashtags(spark: SparkSession, folder: str) -> DataFrame:
     """Hourly hashtag counts over de-duplicated deliveries."""
-    out = run_dedup(spark, folder)
-    deltas = _read_sink(spark, f"{out}/hashtags", "hour timestamp_ntz, hashtag string, deliveries bigint")
-    return deltas.groupBy("hour", "hashtag").agg(F.sum("deliveries").cast("bigint").alias("deliveries"))
+    return hourly_hashtags(kept_deliveries(spark, run_dedup(spark, folder)))
 
 
 # -- daily emotions with replaced versions ---------------------------------------------
 
-DELTA_SCHEMA = "day date, label string, delta bigint"
+VERSION_SCHEMA = "post_id bigint, delivery_id bigint, day date, label string"
 
 
-def _track_version(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit -1 for a post's previous (day, label) and +1 for its newest version."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["delivery_id"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= int(newest["delivery_id"]):
-        return
-    out = []
-    if old is not None and old[2] is not None:
-        out.append((old[1], old[2], -1))
-    label = newest["label"] if isinstance(newest["label"], str) else None
-    day = newest["day"] if label is not None else None
-    if label is not None:
-        out.append((day, label, 1))
-    state.update((int(newest["delivery_id"]), day, label))
-    if out:
-        yield pd.DataFrame(out, columns=["day", "label", "delta"])
+def _newest_versions(rows: DataFrame) -> DataFrame:
+    """Day and label of each post's version with the largest delivery id."""
+    newest = F.max_by(F.struct("delivery_id", "day", "label"), "delivery_id").alias("newest")
+    return rows.groupBy("post_id").agg(newest).select("post_id", "newest.*")
 
 
 def start_daily_emotions(stream: DataFrame, out: str, scorer: Scorer | None = None, available_now: bool = True) -> StreamingQuery:
-    """Daily label counts over the newest version of each post, updated per batch.
+    """Label the newest version of each post.
 
-    Cleaning and scoring run in the JVM before the state step; the state per
-    post is (delivery id, day, label). Each batch writes its count changes to
-    ``out/deltas``; the counts are their sum.
+    Spark's state store holds delivery id, day and label of every post. Each batch
+    writes those of the posts that it met to ``out/versions``; :func:`daily_counts`
+    counts them.
     """
-    ensure_importable(stream.sparkSession)
     checked = fd.with_reason(stream).where(F.col("reason").isNull())
     posts = fd.parse_posts(checked)
     # Every version keeps its row: one that is not eligible (or cleans to
@@ -276,25 +245,18 @@ def start_daily_emotions(stream: DataFrame, out: str, scorer: Scorer | None = No
         F.to_date("created_at").alias("day"),
         F.when(F.col("sentence").isNotNull(), F.col("label")).alias("label"),
     )
-    deltas = versions.groupBy("post_id").applyInPandasWithState(
-        _track_version, DELTA_SCHEMA, "delivery_id bigint, day date, label string", "append", GroupStateTimeout.NoTimeout
-    )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.groupBy("day", "label").agg(F.sum("delta").alias("delta")).write.mode("overwrite").parquet(
-            _batch_path(f"{out}/deltas", batch_id)
-        )
+        batch.write.mode("overwrite").parquet(_batch_path(f"{out}/versions", batch_id))
 
-    return _run(deltas.writeStream.foreachBatch(write_batch), f"{out}/checkpoint", available_now)
+    writer = _newest_versions(versions).writeStream.outputMode("update").foreachBatch(write_batch)
+    return _run(writer, f"{out}/checkpoint", available_now)
 
 
 def daily_counts(spark: SparkSession, out: str) -> DataFrame:
-    deltas = _read_sink(spark, f"{out}/deltas", DELTA_SCHEMA)
-    return (
-        deltas.groupBy("day", "label")
-        .agg(F.sum("delta").cast("bigint").alias("frequency"))
-        .where(F.col("frequency") > 0)
-    )
+    """Predictions per day and label over the newest version of every post met so far."""
+    newest = _newest_versions(_read_sink(spark, f"{out}/versions", VERSION_SCHEMA))
+    return newest.where("label is not null").groupBy("day", "label").agg(F.count("*").alias("frequency"))
 
 
 def stream_daily_emotions(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,15 +103,14 @@ def test_dedup_and_hourly_hashtags(spark, feed_rows):
         if why is None and r["payload"] not in kept:
             kept[r["payload"]] = (r["delivery_id"], obj)
     out = fj.run_dedup(spark, tables("sf0.01"))
-    got = {r["delivery_id"] for r in fj._read_sink(spark, f"{out}/kept", fj.KEPT_SCHEMA).collect()}
+    got = {r["delivery_id"] for r in fj.kept_deliveries(spark, out).collect()}
     assert got == {d for d, _ in kept.values()}
     hourly = Counter()
     for _, obj in kept.values():
         hour = obj["created"].replace(minute=0, second=0, microsecond=0)
         for tag in {t.lower() for t in HASHTAG.findall(obj.get("text") or "")}:
             hourly[(hour, tag)] += 1
-    deltas = fj._read_sink(spark, f"{out}/hashtags", "hour timestamp_ntz, hashtag string, deliveries bigint")
-    counts = {(r[0], r[1]): r[2] for r in deltas.groupBy("hour", "hashtag").agg(F.sum("deliveries")).collect()}
+    counts = {(r[0], r[1]): r[2] for r in fj.hourly_hashtags(fj.kept_deliveries(spark, out)).collect()}
     assert counts == dict(hourly)
 
 
@@ -189,8 +188,8 @@ def test_restart_neither_loses_nor_repeats(spark):
             fj._finish(fj.start_dedup(fd.read_feed_stream(spark, src, max_files=1), out))
             fj._finish(fj.start_daily_emotions(fd.read_feed_stream(spark, src, max_files=1), out + "/daily"))
     once = fj.run_dedup(spark, tables("sf0.01"))
-    kept = fj._read_sink(spark, f"{out}/kept", fj.KEPT_SCHEMA).select("delivery_id")
-    single = fj._read_sink(spark, f"{once}/kept", fj.KEPT_SCHEMA).select("delivery_id")
+    kept = fj.kept_deliveries(spark, out).select("delivery_id")
+    single = fj.kept_deliveries(spark, once).select("delivery_id")
     assert sorted(kept.collect()) == sorted(single.collect())
     counts = fj.daily_counts(spark, out + "/daily")
     full = fj.stream_daily_emotions(spark, tables("sf0.01"))
