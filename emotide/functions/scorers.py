@@ -19,14 +19,14 @@ transformer classifier.
 from __future__ import annotations
 
 import math
-import os
 import re
-import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emotide.sources.shared_files import open_file
+
 Prediction = dict
 BatchFn = Callable[[Sequence[str]], list[list[Prediction]]]
 
@@ -179,16 +179,12 @@ def loaded(scorer: Scorer) -> BatchFn:
     return fn
 
 
-MODEL_FILES = ("model.onnx", "tokenizer.json", "labels.txt")
-
-
 class OnnxEmotionScorer(Scorer):
     """A transformer text classifier exported to ONNX, run on executors.
 
     The model is ``model.onnx``, ``tokenizer.json`` and ``labels.txt`` (one
-    label per line, in logit order), either in ``model_dir``, which every
-    executor must be able to read, or as ``files``, their contents by name,
-    which travel with the scorer. Texts over ``max_length`` tokens are scored
+    label per line, in logit order), in ``model_dir``, which every executor must be
+    able to read. Texts over ``max_length`` tokens are scored
     in windows, whose probabilities are averaged by their token counts.
     Windows of similar length go to the model in mini-batches of
     ``batch_size``. Each text gets the top label and its probability.
@@ -196,24 +192,19 @@ class OnnxEmotionScorer(Scorer):
 
     def __init__(
         self,
-        model_dir: str | None = None,
+        model_dir: str,
         batch_size: int = 32,
         max_length: int = 512,
-        files: dict[str, bytes] | None = None,
     ):
         self.model_dir = model_dir
-        self.files = files
         self.batch_size = int(batch_size)
         self.max_length = int(max_length)
 
     def cache_key(self) -> tuple:
-        contents = tuple(zlib.crc32(self.files[name]) for name in MODEL_FILES) if self.files else self.model_dir
-        return (type(self).__name__, contents, self.batch_size, self.max_length)
+        return (type(self).__name__, self.model_dir, self.batch_size, self.max_length)
 
     def _file(self, name: str) -> bytes:
-        if self.files:
-            return self.files[name]
-        with open(os.path.join(self.model_dir, name), "rb") as file:
+        with open_file(f"{self.model_dir}/{name}") as file:
             return file.read()
 
     def load(self) -> BatchFn:
@@ -227,8 +218,7 @@ class OnnxEmotionScorer(Scorer):
         labels = [line.strip() for line in self._file("labels.txt").decode().splitlines() if line.strip()]
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1  # Spark runs a worker per core
-        source = self._file("model.onnx") if self.files else os.path.join(self.model_dir, "model.onnx")
-        session = onnxruntime.InferenceSession(source, options, providers=["CPUExecutionProvider"])
+        session = onnxruntime.InferenceSession(self._file("model.onnx"), options, providers=["CPUExecutionProvider"])
         input_names = {i.name for i in session.get_inputs()}
         pad = tok.token_to_id("<pad>") or 0
         batch_size = self.batch_size

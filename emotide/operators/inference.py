@@ -9,9 +9,9 @@ Two physical paths, one result:
   once, in Arrow batches, and the model is loaded once per Python worker.
 
 The UDF returns ``STRUCT<analysis ARRAY<STRUCT<label, score>>, error>``.
-When a batch raises :class:`UnicodeDecodeError`, the batch is retried text
-by text so only the undecodable texts are marked with an error and skipped;
-any other exception fails the task (and, after retries, the job).
+When a batch raises :class:`UnicodeDecodeError`, it is halved until only the
+undecodable texts are marked with an error and skipped, so one bad text costs
+about two calls for each doubling of the batch; any other exception fails the task (and, after retries, the job).
 """
 
 from __future__ import annotations
@@ -24,7 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emotide.functions.scorers import Scorer, loaded
-from emotide.session import ensure_importable
+from emotide.session import broadcast_if_small, ensure_importable, stored
+
+REPEATS_PER_TASK = 100_000
+#: Rows with the same sentence that one task may join with its prediction.
 
 PREDICTION_TYPE = T.StructType(
     [T.StructField("label", T.StringType()), T.StructField("score", T.DoubleType())]
@@ -35,24 +38,23 @@ RESULT_TYPE = T.StructType(
 )
 
 
-def _predict_batch(predict, texts: pd.Series) -> tuple[list, list]:
-    analyses: list = [None] * len(texts)
-    errors: list = [None] * len(texts)
-    present = [i for i, t in enumerate(texts) if t is not None]
-    if not present:
-        return analyses, errors
-    batch = [texts.iloc[i] for i in present]
+def _predict_halves(predict, batch: list[str]) -> list[tuple]:
+    """(analysis, error) of each text. A batch that can't be decoded is halved until its bad texts stand alone."""
     try:
-        results = predict(batch)
-        for i, res in zip(present, results):
-            analyses[i] = res
-    except UnicodeDecodeError:
-        for i, text in zip(present, batch):
-            try:
-                analyses[i] = predict([text])[0]
-            except UnicodeDecodeError as exc:
-                errors[i] = f"UnicodeDecodeError: {exc}"
-    return analyses, errors
+        return [(analysis, None) for analysis in predict(batch)]
+    except UnicodeDecodeError as exc:
+        if len(batch) == 1:
+            return [(None, f"UnicodeDecodeError: {exc}")]
+    middle = len(batch) // 2
+    return _predict_halves(predict, batch[:middle]) + _predict_halves(predict, batch[middle:])
+
+
+def _predict_batch(predict, texts: pd.Series) -> tuple[list, list]:
+    """Analyses and errors of a batch; each distinct text is scored once."""
+    distinct = list(dict.fromkeys(text for text in texts if text is not None))
+    found = dict(zip(distinct, _predict_halves(predict, distinct))) if distinct else {}
+    rows = [found.get(text, (None, None)) for text in texts]
+    return [analysis for analysis, _ in rows], [error for _, error in rows]
 
 
 def analysis_udf(scorer: Scorer):
@@ -101,6 +103,27 @@ def score_sentences(
     return out.select(*select)
 
 
+def classify_distinct(df: DataFrame, scorer: Scorer, sentence_col: str = "sentence") -> DataFrame:
+    """:func:`classify` for costly models: each distinct sentence is scored once in the whole table.
+
+    The predictions come back by a join on the sentence's hash. Rows of a sentence that is
+    repeated very often are dealt over many tasks, each with a copy of its prediction.
+    """
+    spark, key = df.sparkSession, F.sha2(sentence_col, 256)
+    keyed = df.withColumn("_key", key)
+    counts = keyed.where(F.col(sentence_col).isNotNull()).groupBy("_key").agg(
+        F.first(sentence_col).alias("_sentence"), F.count("*").alias("_rows")
+    )
+    scored = stored(score_sentences(counts, scorer, "_sentence", force_udf=True).drop("_sentence"), "distinct-sentences")
+    salted = scored.withColumn("_parts", F.ceil(F.col("_rows") / REPEATS_PER_TASK).cast("int"))
+    often = broadcast_if_small(salted.where("_parts > 1").select("_key", "_parts"))
+    part = F.pmod(F.xxhash64(*df.columns), F.coalesce("_parts", F.lit(1))).cast("int")
+    dealt = keyed.join(often, "_key", "left").withColumn("_part", part)
+    copies = salted.select("_key", "analysis", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"))
+    joined = dealt.join(copies, ["_key", "_part"])
+    return flatten_predictions(joined.select(*df.columns, "analysis"))
+
+
 def flatten_predictions(df: DataFrame, analysis_col: str = "analysis") -> DataFrame:
     """One row per sentence and prediction: ``label`` and ``score`` columns."""
     keep = [c for c in df.columns if c != analysis_col]

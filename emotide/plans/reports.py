@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emotide.functions import text
-from emotide.functions.scorers import Scorer
+from emotide.functions.scorers import OnnxEmotionScorer, Scorer
 from emotide.operators import authors as au
 from emotide.operators import conversations, events, subjects
 from emotide.operators import prepare as pr
@@ -22,7 +22,8 @@ from emotide.operators import trends as tr
 from emotide.operators.dedup import dedup_posts as _dedup
 from emotide.operators import inference as inf
 from emotide.operators.scored import scored_posts
-from emotide.session import read_table
+from emotide.session import new_run_dir, read_table
+from emotide.sources.shared_files import store_files
 
 
 def _posts(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,13 +123,13 @@ def classify_emotion(spark: SparkSession, folder: str, scorer: Scorer | None = N
 def classify_with_pretrained_model(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sentences with the label and probability that the stored transformer gives them.
 
-    The table ``emotion_model`` holds the model's three files.
+    The table ``emotion_model`` holds the model's three files, which executors read from
+    the shared work folder. Repeated sentences are scored once.
     """
-    from emotide.functions.scorers import MODEL_FILES, OnnxEmotionScorer
-
-    rows = read_table(spark, folder, "emotion_model").where(F.col("file_name").isin(*MODEL_FILES)).collect()
-    scorer = OnnxEmotionScorer(files={row["file_name"]: bytes(row["content"]) for row in rows})
-    return classify_emotion(spark, folder, scorer)
+    path = new_run_dir(spark, "pretrained-model")
+    store_files(read_table(spark, folder, "emotion_model"), path)
+    sentences = pr.prepare_sentences(_posts(spark, folder), keep=("post_id",))
+    return inf.classify_distinct(sentences, OnnxEmotionScorer(path))
 
 
 def score_sentences(spark: SparkSession, folder: str, scorer: Scorer | None = None) -> DataFrame:

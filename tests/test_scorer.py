@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import pathlib
 import sys
+import uuid
 
+import pandas as pd
 import pytest
 from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from table_helpers import tables
 from emotide.functions.scorers import KeywordScorer, Scorer
+from emotide.operators import inference
 from emotide.operators.inference import classify, flatten_predictions, score_sentences
 from emotide.operators.prepare import prepare_sentences
 from emotide.operators.summary import format_report, format_report_flat, label_frequencies
@@ -81,6 +85,50 @@ def test_decode_errors_skip_only_that_row(spark):
     assert errors[1] is None and errors[2].startswith("UnicodeDecodeError")
 
 
+def test_a_bad_text_is_found_by_halving():
+    calls = []
+
+    def predict(texts):
+        calls.append(len(texts))
+        if "broken" in texts:
+            raise UnicodeDecodeError("utf-8", b"\xff", 0, 1, "made-up failure for the test")
+        return [[{"label": "joy", "score": 0.5}] for _ in texts]
+
+    texts = pd.Series([f"text {i}" for i in range(9999)] + ["broken", None, "text 3"])
+    analyses, errors = inference._predict_batch(predict, texts)
+    assert len(calls) <= 2 * 14 + 1
+    assert [i for i, error in enumerate(errors) if error] == [9999]
+    assert [i for i, analysis in enumerate(analyses) if analysis is None] == [9999, 10000]
+
+
+def test_each_distinct_sentence_is_scored_once(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(inference, "REPEATS_PER_TASK", 40)
+    rows = [(i, "hate" if i % 3 else f"love {i % 10}") for i in range(900)] + [(1, "hate"), (1, "hate"), (2, None)]
+    df = spark.createDataFrame(rows, "post_id long, sentence string")
+    folder = str(tmp_path)
+
+    class Noting(KeywordScorer):
+        """Test double: writes down what it scores."""
+
+        def load(self):
+            predict = super().load()
+
+            def noting(texts):
+                (pathlib.Path(folder) / uuid.uuid4().hex).write_text("\n".join(texts))
+                return predict(texts)
+
+            return noting
+
+        def cache_key(self):
+            return (folder,)
+
+    found = inference.classify_distinct(df, Noting())
+    expected = classify(df.where("sentence is not null"), KeywordScorer(), force_udf=True)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, expected.collect()))
+    scored = [text for file in tmp_path.iterdir() for text in file.read_text().split("\n")]
+    assert sorted(scored) == sorted({text for _, text in rows if text})
+
+
 def test_other_errors_fail_the_job(spark):
     df = spark.createDataFrame([(1, "fine"), (2, "broken")], "post_id long, sentence string")
     with pytest.raises(Exception, match="made-up failure"):
