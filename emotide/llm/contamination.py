@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emotide.llm.stored import broadcast_if_small, stored
-from emotide.session import table_path
+from emotide.session import broadcast_if_small, stored, table_path
 
 PHRASE_WORDS = 10
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"

@@ -19,9 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from emotide.llm.stored import stored
 from emotide.llm.vectors import matrix, with_integers
-from emotide.session import ensure_importable
+from emotide.session import ensure_importable, stored
 
 CENTRES = 16
 SAMPLE_ROWS = 10_000

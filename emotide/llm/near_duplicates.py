@@ -10,10 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotide.llm.components import connected_components
 from emotide.llm.shingles import hash_family, shingle_hashes, signature
-from emotide.llm.stored import broadcast_if_small, stored
-from emotide.session import ensure_importable, table_path, work_dir
+from emotide.operators.graph import connected_components
+from emotide.session import broadcast_if_small, ensure_importable, stored, table_path, work_dir
 
 BANDS, ROWS = 32, 6
 #: A pair at a similarity of 0.85 shares no band with probability 3e-7.

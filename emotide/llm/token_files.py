@@ -20,10 +20,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emotide.llm.shared_files import create, open_file
-from emotide.llm.stored import stored
 from emotide.llm.token_ids import default_tokenizer, encoder
-from emotide.session import ensure_importable, new_run_dir, table_path
+from emotide.session import ensure_importable, new_run_dir, stored, table_path
+from emotide.sources.shared_files import create, open_file
 
 MAGIC = b"IDBITS01"
 BLOCK = 65_536

@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
-from emotide.llm.stored import broadcast_if_small, stored
 from emotide.llm.vectors import matrix, with_integers
-from emotide.session import ensure_importable, table_path
+from emotide.session import broadcast_if_small, ensure_importable, stored, table_path
 
 PARTS = 4
 ENTRIES = 256

@@ -16,9 +16,8 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emotide.llm.shared_files import create, open_file
-from emotide.llm.stored import broadcast_if_small, stored
-from emotide.session import ensure_importable, new_run_dir, table_path
+from emotide.session import broadcast_if_small, ensure_importable, new_run_dir, stored, table_path
+from emotide.sources.shared_files import create, open_file
 
 DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 65_536
