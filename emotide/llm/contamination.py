@@ -65,10 +65,10 @@ def passages(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS) -> Da
     and intersecting them gives the few alignments in which both fit; these
     are then compared word by word. An item with fewer words is one phrase.
 
-    Returns distinct (doc, item_id, start, width, matched): ``doc`` is the
+    Returns distinct (doc, item_id, start, width, matched, agree): ``doc`` is the
     hash of doc_id and text. Exact phrases have ``matched`` = ``width``; where
-    an alignment holds no exact phrase, one row tells how many words of the
-    item agree at that place (a proximity match).
+    an alignment holds no exact phrase, there is one row with less (a proximity
+    match). ``agree`` counts the words of the whole item that agree at that place.
     """
     docs = _keyed(docs)
     items = stored(
@@ -79,9 +79,12 @@ def passages(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS) -> Da
         "items",
     )
     search = broadcast_if_small(stored(_search_terms(items, docs, words), "search-terms"))
-    postings = docs.select("doc", F.posexplode("terms").alias("position", "term")).join(search, "term")
+    terms = broadcast_if_small(stored(search.select("term").distinct(), "indexed-terms"))
+    places = docs.select("doc", F.posexplode("terms").alias("position", "term"))
+    postings = stored(places.join(terms, "term"), "postings")
     aligned = (
-        postings.groupBy("doc", "item", "pair", (F.col("position") - F.col("at")).alias("shift"))
+        postings.join(search, "term")
+        .groupBy("doc", "item", "pair", (F.col("position") - F.col("at")).alias("shift"))
         .agg(F.countDistinct("at").alias("found"), F.first("needed").alias("needed"))
         .where("found = needed")
         .select("doc", "item", "shift")
@@ -128,19 +131,28 @@ def passages(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS) -> Da
             F.when(F.col("offset").isNull(), F.least(F.col("agree"), F.col("width") - 1))
             .otherwise(F.col("width"))
             .alias("matched"),
+            "agree",
         )
         .distinct()
     )
 
 
 def contamination(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS) -> DataFrame:
-    """Benchmark words and items per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated.
+    """Benchmark words and items per document: doc_id, n_words, n_hit, n_items, items_sha256, contaminated,
+    near_item and near_words.
 
-    A word is hit if it lies inside an exact phrase of an item. Null and empty
+    A word is hit if it lies inside an exact phrase of an item. ``near_item`` is the item
+    that a place without an exact phrase resembles most, ``near_words`` the number of
+    its words that stand there in order; both are null if there is no such place. Null and empty
     texts have no words; items without words match nothing; equal rows get
     equal results; other columns are ignored.
     """
-    phrases = stored(passages(docs, items, words).where("matched = width"), "phrases")
+    matches = stored(passages(docs, items, words), "phrases")
+    phrases = matches.where("matched = width")
+    item = F.col("item_id").cast("string")
+    best = F.max_by(F.struct(item.alias("near_item"), F.col("agree").cast("long").alias("near_words")), F.struct("agree", item))
+    near = matches.where("matched < width").groupBy("doc").agg(best.alias("near")).select("doc", "near.*")
+    near = broadcast_if_small(stored(near, "near-phrases"))
     before = F.max(F.col("start") + F.col("width")).over(
         Window.partitionBy("doc").orderBy("start", "width").rowsBetween(Window.unboundedPreceding, -1)
     )
@@ -157,6 +169,7 @@ def contamination(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS)
     return (
         counted.select("doc_id", "doc", F.size("terms").cast("long").alias("n_words"))
         .join(found, "doc", "left")
+        .join(near, "doc", "left")
         .select(
             "doc_id",
             "n_words",
@@ -164,6 +177,8 @@ def contamination(docs: DataFrame, items: DataFrame, words: int = PHRASE_WORDS)
             F.coalesce(F.size("ids"), F.lit(0)).cast("long").alias("n_items"),
             F.sha2(F.concat_ws(",", F.coalesce("ids", F.array().cast("array<string>"))), 256).alias("items_sha256"),
             F.col("n_hit").isNotNull().alias("contaminated"),
+            "near_item",
+            "near_words",
         )
     )
 
