@@ -15,7 +15,7 @@ stops part-way resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -41,10 +41,22 @@ UPSERT_COLUMNS = [
     "in_reply_to_id",
 ]
 
+# Among versions with equal stamps the greatest row wins, compared by these columns in turn.
+PREFERENCE = (
+    "retweet_count",
+    "favorite_count",
+    "created_at",
+    "author_id",
+    "lang",
+    "tweet_text",
+    "is_retweet",
+    "in_reply_to_id",
+)
+
 
 def _newest(candidates: DataFrame) -> DataFrame:
     cols = UPSERT_COLUMNS + ["updated_at", "origin", "_pref"]
-    merged = latest_by_key(candidates, "post_id", ("updated_at", "_pref"), cols)
+    merged = latest_by_key(candidates, "post_id", ("updated_at", "_pref", *PREFERENCE), cols)
     return merged.select(*UPSERT_COLUMNS, "updated_at", "origin")
 
 
@@ -59,7 +71,7 @@ def merge_posts(current: DataFrame, updates: DataFrame) -> DataFrame:
 
     ``current`` rows are stamped with ``ingested_at`` (origin 'posts'),
     ``updates`` rows with ``arrived_at`` (origin 'feed'); on equal stamps a
-    feed version beats a posts row. A grouped maximum, so repeated rows of a
+    feed version beats a posts row, and higher counts beat lower ones. A grouped maximum, so repeated rows of a
     post collapse map-side before the shuffle.
     """
     old = current.select(
@@ -118,6 +130,36 @@ def upsert_posts_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_posts(spark, table, read_table(spark, folder, "posts"), feed_posts)
 
 
+# -- history --------------------------------------------------------------------------
+
+def post_versions(posts: DataFrame, feed: DataFrame) -> DataFrame:
+    """Every version of each post with its period of validity, from ``valid_from`` to ``valid_to``.
+
+    Versions are posts rows, valid from when they were stored, and valid deliveries of the
+    feed, valid from when they arrived. One that changes nothing is left out, and the last
+    one of a post has no ``valid_to``. Of versions with the same time one counts: a delivery
+    before a posts row, then the latest delivery, or the row with the higher counts.
+    """
+    old = posts.select(*UPSERT_COLUMNS, F.col("ingested_at").alias("valid_from"), F.lit(None).cast("long").alias("_delivery"))
+    valid = fd.parse_posts(fd.with_reason(feed).where("reason is null"))
+    new = valid.select(*UPSERT_COLUMNS, F.col("arrived_at").alias("valid_from"), F.col("delivery_id").alias("_delivery"))
+    columns = [*UPSERT_COLUMNS, "valid_from", "_delivery"]
+    versions = latest_by_key(old.unionByName(new), ["post_id", "valid_from"], ("_delivery", *PREFERENCE), columns)
+    in_time = Window.partitionBy("post_id").orderBy("valid_from")
+    values = F.struct(*UPSERT_COLUMNS[1:])
+    changed = versions.withColumn("_same", values.eqNullSafe(F.lag(values).over(in_time))).where("not _same")
+    return changed.withColumn("valid_to", F.lead("valid_from").over(in_time)).select(
+        "post_id", "valid_from", "valid_to", *UPSERT_COLUMNS[1:]
+    )
+
+
+def post_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The history of all posts, written to ``out``; equal input gives an equal table."""
+    out = out or new_run_dir(spark, "post_history")
+    post_versions(read_table(spark, folder, "posts"), read_table(spark, folder, "feed")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 # -- incremental scoring -------------------------------------------------------------
 
 SCORED_COLUMNS = ("post_id", "ingested_at", "sentence", "label", "score")
@@ -172,6 +214,9 @@ def incremental_scoring(spark: SparkSession, folder: str) -> DataFrame:
     return read_scored(spark, out)
 
 
+_PREFERENCE_SQL = ", ".join(f"{name} DESC NULLS LAST" for name in PREFERENCE)
+_VALUES_SQL = ", ".join(UPSERT_COLUMNS[1:])
+
 # DuckDB statements of the same results over ``posts`` and ``feed`` views.
 INCREMENTAL_SCORING_SQL = with_scored("SELECT post_id, ingested_at, sentence, label, score FROM scored")
 
@@ -188,7 +233,18 @@ SELECT post_id, created_at, author_id, lang, tweet_text, retweet_count, favorite
   in_reply_to_id, updated_at, origin
 FROM candidates
 QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY updated_at DESC, pref DESC,
-  created_at DESC NULLS LAST, author_id DESC NULLS LAST, lang DESC NULLS LAST, tweet_text DESC NULLS LAST,
-  retweet_count DESC NULLS LAST, favorite_count DESC NULLS LAST, is_retweet DESC NULLS LAST,
-  in_reply_to_id DESC NULLS LAST) = 1
+  {_PREFERENCE_SQL}) = 1
+"""
+
+POST_HISTORY_SQL = f"""
+WITH {fd.FEED_ROWS_SQL},
+candidates AS (
+  SELECT {_VALUES_SQL}, post_id, ingested_at AS valid_from, -1 AS delivery FROM posts
+  UNION ALL SELECT {_VALUES_SQL}, post_id, arrived_at, delivery_id FROM valid),
+versions AS (SELECT * FROM candidates
+  QUALIFY row_number() OVER (PARTITION BY post_id, valid_from ORDER BY delivery DESC, {_PREFERENCE_SQL}) = 1),
+changes AS (SELECT * FROM versions
+  QUALIFY row({_VALUES_SQL}) IS DISTINCT FROM lag(row({_VALUES_SQL})) OVER (PARTITION BY post_id ORDER BY valid_from))
+SELECT post_id, valid_from, lead(valid_from) OVER (PARTITION BY post_id ORDER BY valid_from) AS valid_to, {_VALUES_SQL}
+FROM changes
 """

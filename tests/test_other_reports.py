@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -138,6 +139,17 @@ def test_incremental_runs_equal_one_full_scoring(spark):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
+def test_higher_counts_win_among_versions_of_one_time(spark):
+    # made-up versions: the one with more retweets was created earlier
+    names = "post_id long, created_at timestamp_ntz, author_id long, lang string, tweet_text string, retweet_count long"
+    names += ", favorite_count long, is_retweet boolean, in_reply_to_id long"
+    day, stamp = dt.datetime(2025, 8, 1), dt.datetime(2025, 8, 9)
+    few, many = (1, day + dt.timedelta(days=2), 7, "en", "z", 1, 9, True, 5), (1, day, 7, "en", "a", 5, None, False, None)
+    posts = spark.createDataFrame([(*few, stamp), (*many, stamp)], names + ", ingested_at timestamp_ntz")
+    none = spark.createDataFrame([], names + ", arrived_at timestamp_ntz")
+    assert [tuple(row) for row in tb.merge_posts(posts, none).collect()] == [(*many, stamp, "posts")]
+
+
 def test_upsert_is_idempotent(spark):
     folder = tables("sf0.01")
     from emotide.streaming import feed_jobs
