@@ -185,7 +185,8 @@ class OnnxEmotionScorer(Scorer):
     The model is ``model.onnx``, ``tokenizer.json`` and ``labels.txt`` (one
     label per line, in logit order), in ``model_dir``, which every executor must be
     able to read. Texts over ``max_length`` tokens are scored
-    in windows, whose probabilities are averaged by their token counts.
+    in windows, whose probabilities are averaged by their token counts (without
+    the marks that the tokenizer adds to each window).
     Windows of similar length go to the model in mini-batches of
     ``batch_size``. Each text gets the top label and its probability.
     """
@@ -207,13 +208,20 @@ class OnnxEmotionScorer(Scorer):
         with open_file(f"{self.model_dir}/{name}") as file:
             return file.read()
 
+    def tokenizer(self):
+        from tokenizers import Tokenizer
+
+        found = Tokenizer.from_str(self._file("tokenizer.json").decode())
+        found.no_padding()
+        found.no_truncation()
+        return found
+
     def load(self) -> BatchFn:
         import numpy as np
         import onnxruntime
-        from tokenizers import Tokenizer
 
-        tok = Tokenizer.from_str(self._file("tokenizer.json").decode())
-        tok.no_padding()
+        tok = self.tokenizer()
+        marks = tok.num_special_tokens_to_add(False)
         tok.enable_truncation(self.max_length)
         labels = [line.strip() for line in self._file("labels.txt").decode().splitlines() if line.strip()]
         options = onnxruntime.SessionOptions()
@@ -242,7 +250,7 @@ class OnnxEmotionScorer(Scorer):
                     feed["attention_mask"] = mask
                 logits = session.run(None, feed)[0]
                 probs = np.exp(logits - logits.max(axis=1, keepdims=True))
-                probs *= np.maximum(sizes, 1)[:, None] / probs.sum(axis=1, keepdims=True)
+                probs *= np.maximum(sizes - marks, 1)[:, None] / probs.sum(axis=1, keepdims=True)
                 np.add.at(total, [number for number, _ in chunk], probs)
             total /= total.sum(axis=1, keepdims=True)
             return [[{"label": labels[row.argmax()], "score": float(row.max())}] for row in total]

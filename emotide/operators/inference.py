@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emotide.functions.scorers import Scorer, loaded
+from emotide.functions.scorers import OnnxEmotionScorer, Scorer, loaded
 from emotide.session import broadcast_if_small, ensure_importable, stored
 
 REPEATS_PER_TASK = 100_000
@@ -124,6 +124,30 @@ def classify_distinct(df: DataFrame, scorer: Scorer, sentence_col: str = "senten
     return flatten_predictions(joined.select(*df.columns, "analysis"))
 
 
+def long_text_emotions(sentences: DataFrame, scorer: OnnxEmotionScorer) -> DataFrame:
+    """Label the sentences that are too long for one input of the model, from their whole text.
+
+    Adds ``tokens`` (without the marks around each input), ``passages`` (inputs that the text
+    is split into), label and score.
+    """
+    ensure_importable(sentences.sparkSession)
+
+    @F.pandas_udf(T.StructType([T.StructField("tokens", T.LongType()), T.StructField("room", T.LongType())]))
+    def measure(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        tokenizer = scorer.tokenizer()
+        room = scorer.max_length - tokenizer.num_special_tokens_to_add(False)
+        for texts in batches:
+            found = tokenizer.encode_batch(texts.tolist(), add_special_tokens=False)
+            yield pd.DataFrame({"tokens": [len(text.ids) for text in found], "room": room})
+
+    # a token has at least one byte, which rules out most texts
+    long = sentences.where(F.octet_length("sentence") > scorer.max_length - 8)
+    long = long.withColumn("_size", measure.asNondeterministic()("sentence")).where("_size.tokens > _size.room")
+    passages = F.ceil(F.col("_size.tokens") / F.col("_size.room")).cast("int")
+    measured = long.select(*sentences.columns, F.col("_size.tokens").alias("tokens"), passages.alias("passages"))
+    return classify(measured, scorer)
+
+
 def flatten_predictions(df: DataFrame, analysis_col: str = "analysis") -> DataFrame:
     """One row per sentence and prediction: ``label`` and ``score`` columns."""
     keep = [c for c in df.columns if c != analysis_col]

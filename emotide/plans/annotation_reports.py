@@ -10,7 +10,7 @@ from emotide.operators import corrections, keywords, models
 from emotide.operators.dedup import dedup_posts
 from emotide.operators.prepare import prepare_sentences
 from emotide.operators.scored import scored_posts
-from emotide.session import new_run_dir, read_table, work_dir
+from emotide.session import new_run_dir, read_table
 
 
 def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
@@ -44,9 +44,13 @@ def evaluate_scorer(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def infer_true_labels(spark: SparkSession, folder: str, rounds: int = 10) -> DataFrame:
-    """Dawid-Skene estimate of each annotated post's true emotion."""
-    work_dir(spark)
-    estimates, _ = an.infer_true_labels(*_tables(spark, folder), rounds=rounds)
+    """Dawid-Skene estimate of each annotated post's true emotion.
+
+    How often each annotator gives which label for a true one is written to the run folder.
+    """
+    out = new_run_dir(spark, "true_labels")
+    estimates, confusion = an.infer_true_labels(*_tables(spark, folder), rounds=rounds)
+    confusion.write.parquet(f"{out}/annotator_confusion")
     return estimates
 
 

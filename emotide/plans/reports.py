@@ -120,16 +120,26 @@ def classify_emotion(spark: SparkSession, folder: str, scorer: Scorer | None = N
     return _scored(spark, folder, scorer).select("post_id", "sentence", "label", "score")
 
 
+def _pretrained_model(spark: SparkSession, folder: str) -> OnnxEmotionScorer:
+    """The transformer of the table ``emotion_model``, whose files executors read from the work folder."""
+    path = new_run_dir(spark, "pretrained-model")
+    store_files(read_table(spark, folder, "emotion_model"), path)
+    return OnnxEmotionScorer(path)
+
+
 def classify_with_pretrained_model(spark: SparkSession, folder: str) -> DataFrame:
     """Clean sentences with the label and probability that the stored transformer gives them.
 
-    The table ``emotion_model`` holds the model's three files, which executors read from
-    the shared work folder. Repeated sentences are scored once.
+    Repeated sentences are scored once.
     """
-    path = new_run_dir(spark, "pretrained-model")
-    store_files(read_table(spark, folder, "emotion_model"), path)
     sentences = pr.prepare_sentences(_posts(spark, folder), keep=("post_id",))
-    return inf.classify_distinct(sentences, OnnxEmotionScorer(path))
+    return inf.classify_distinct(sentences, _pretrained_model(spark, folder))
+
+
+def long_text_emotions(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels of the sentences that are longer than the stored transformer accepts, from their whole text."""
+    sentences = pr.prepare_sentences(_posts(spark, folder), keep=("post_id",))
+    return inf.long_text_emotions(sentences, _pretrained_model(spark, folder))
 
 
 def score_sentences(spark: SparkSession, folder: str, scorer: Scorer | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ import tempfile
 import pytest
 
 from emotide.functions.scorers import OnnxEmotionScorer
-from emotide.operators.inference import classify
+from emotide.operators.inference import classify, long_text_emotions
 
 LABELS = ["calm", "tense", "bright"]
 WEIGHTS = [0.05, -0.02, 0.01]
@@ -112,3 +112,15 @@ def test_onnx_scorer_through_the_udf(spark, model_dir):
         label, prob = expected(token_ids)
         assert rows[pid]["label"] == label
         assert rows[pid]["score"] == pytest.approx(prob, rel=1e-5)
+
+
+def test_long_texts_are_labelled_from_all_passages(spark, model_dir):
+    texts = [(1, "calm " * 6), (2, "storm sun " * 3 + "calm"), (3, "calm " * 13)]
+    df = spark.createDataFrame(texts, "post_id long, sentence string")
+    found = long_text_emotions(df, OnnxEmotionScorer(model_dir, max_length=6)).orderBy("post_id").collect()
+    assert [(row["post_id"], row["tokens"], row["passages"]) for row in found] == [(2, 7, 2), (3, 13, 3)]
+    # the last passage of the third text has one token, so it counts a sixth of the others
+    chances = [[math.exp(sum(ids) * w) for w in WEIGHTS] for ids in ([2] * 6, [2] * 6, [2])]
+    mean = [sum(n * row[k] / sum(row) for n, row in zip((6, 6, 1), chances)) / 13 for k in range(len(WEIGHTS))]
+    assert found[1]["label"] == LABELS[mean.index(max(mean))]
+    assert found[1]["score"] == pytest.approx(max(mean), abs=1e-5)
