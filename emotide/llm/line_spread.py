@@ -63,7 +63,8 @@ def without_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES) -> DataFram
         .groupBy("doc")
         .agg(F.collect_set("at").alias("removed"))
     )
-    removed = broadcast_if_small(stored(removed, "removed-lines"), 100_000)
+    # a corpus has too many such documents for a broadcast; per partition their places fit in memory
+    removed = stored(removed, "removed-lines").hint("shuffle_hash")
     none = F.array().cast("array<int>")
     return (
         keyed.join(removed, "doc", "left")
