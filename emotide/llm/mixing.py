@@ -221,8 +221,8 @@ def mixed_by_topic(docs: DataFrame) -> DataFrame:
     """
     size = F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4)
     given = "topic" in docs.columns
-    docs = docs if given else with_topic(docs)
-    docs = stored(docs.withColumn("tokens", size), "topics")
+    docs = docs.withColumn("tokens", size)
+    docs = stored(docs, "topics") if given else with_topic(docs)
     tokens = F.col("tokens")
     counts = stored(docs.groupBy("source", "lang", "topic").agg(F.sum("tokens").alias("tokens")), "token-counts")
     margins = [["source"], ["lang"], ["topic"]] if given else [["source"], ["lang", "topic"]]

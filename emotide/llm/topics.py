@@ -1,4 +1,4 @@
-"""Topics of texts, learned by clustering the words of a sample."""
+"""Topics of texts, learned by clustering the words of all of them."""
 
 from __future__ import annotations
 
@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from emotide.session import stored
 
 TOPICS = 32
-SAMPLE_DOCS = 10_000
-SAMPLE_CHARS = 20_000
 VOCABULARY = 10_000
-#: Topics are learned from about 10,000 documents, up to 20,000 characters of each, and their
-#: 10,000 most widespread words. Every document is then judged by its whole text.
+#: Topics are told apart by the words that occur in most documents.
+DOCS_PER_TASK = 25_000
 
 #: Thai to Tibetan, Burmese, Khmer, kana and Chinese characters: scripts without spaces.
-UNSPACED = r"([\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}])"
-BETWEEN = r"[\x00-/:-@\[-`{-\u00BF\u2000-\u206F\u3000-\u303F]+"
+UNSPACED = (
+    r"([\P{ASCII}&&[\u0E00-\u0FFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}]])"
+)
+BETWEEN = r"[\P{Alnum}&&[\x00-\u00BF\u2000-\u206F\u3000-\u303F]]+"
+#: Both begin with the test that rules out most characters, as every text is searched.
 NO_TOPIC = "(none)"
 
 
@@ -35,34 +36,39 @@ def _words(text: Column) -> Column:
 def with_topic(docs: DataFrame, topics: int = TOPICS) -> DataFrame:
     """Add ``topic``: the cluster of each text by its words, named by number and telling words.
 
+    Words are counted, and clusters learned, over the whole texts of all documents.
     Words count once per text, weighted by rarity, so that subject words
     outweigh function words. Texts without a word of the vocabulary share the
-    cluster nearest to none. The sample depends on ids and texts alone.
+    cluster nearest to none. The documents are stored with their words' numbers.
     """
-    place = F.shiftrightunsigned(F.xxhash64("text", "doc_id", F.lit("topic")), 11) / F.lit(float(2**53))
-    chosen = docs.where(place < SAMPLE_DOCS / max(docs.count(), 1))
-    words = _words(F.substring("text", 1, SAMPLE_CHARS))
-    sample = stored(chosen.select(place.alias("place"), F.array_distinct(words).alias("__words")), "topic-sample")
-    spread = sample.select(F.explode("__words").alias("word")).groupBy("word").count().where("count > 1 and word != ''")
+    words = _words(F.col("text"))
+    spread = docs.select(F.explode(F.array_distinct(words)).alias("word")).groupBy("word").count()
+    spread = spread.where("count > 1 and word != ''")
     vocabulary = spread.orderBy(F.desc("count"), "word").limit(VOCABULARY).toPandas()
     if vocabulary.empty:
         return docs.withColumn("topic", F.lit(NO_TOPIC))
-    weights = np.log((sample.count() + 1) / vocabulary["count"])
     names = vocabulary["word"].tolist()
+    counter = CountVectorizerModel.from_vocabulary(names, "__words", "__counts").setBinary(True)
+    place = F.xxhash64("text", "doc_id")
+    counted = counter.transform(docs.withColumns({"__words": words, "__place": place})).drop("__words")
+    counted = stored(counted, "topic-words")
+    number = counted.count()
+    weights = np.log((number + 1) / vocabulary["count"])
     vectors = PipelineModel(
         [
-            CountVectorizerModel.from_vocabulary(names, "__words", "__counts").setBinary(True),
             ElementwiseProduct(scalingVec=Vectors.dense(weights), inputCol="__counts", outputCol="__weighted"),
             Normalizer(inputCol="__weighted", outputCol="__features"),
         ]
     )
-    ordered = sample.repartition(8, "place").sortWithinPartitions("place")
-    means = KMeans(k=topics, seed=0, featuresCol="__features", predictionCol="__topic").fit(vectors.transform(ordered))
+    # in an order of their own, so that the clusters do not depend on how the documents are stored
+    ordered = counted.select("__place", "__counts").repartition(8 + number // DOCS_PER_TASK, "__place")
+    learned = vectors.transform(ordered.sortWithinPartitions("__place")).select("__features")
+    means = KMeans(k=topics, seed=0, featuresCol="__features", predictionCol="__topic").fit(learned)
     labels = [
         f"{number}: " + " ".join(names[i] for i in center.argsort()[::-1][:3])
         for number, center in enumerate(means.clusterCenters())
     ]
-    found = means.transform(vectors.transform(docs.withColumn("__words", _words(F.col("text")))))
+    found = means.transform(vectors.transform(counted))
     return found.withColumn("topic", F.get(F.array(*map(F.lit, labels)), F.col("__topic"))).drop(
-        "__words", "__counts", "__weighted", "__features", "__topic"
+        "__place", "__counts", "__weighted", "__features", "__topic"
     )

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from emotide.llm import mixing
+from emotide.llm import mixing, topics
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -28,6 +28,14 @@ def test_a_dominant_subject_is_rebalanced(spark):
     assert chance[True] > 1.2 * chance[False]
 
 
+def test_topics_are_learned_from_whole_texts(spark):
+    opening = "so it was and so it is " * 1000
+    rows = [(i, opening + text, lang, source) for i, text, lang, source in _subjects(60)]
+    found = topics.with_topic(spark.createDataFrame(rows, SCHEMA), topics=2).toPandas()
+    assert found.groupby(found["doc_id"] % 10 == 0)["topic"].nunique().tolist() == [1, 1]
+    assert found["topic"].nunique() == 2
+
+
 def test_given_topics_are_kept(spark):
     rows = [(*row, "rare" if row[0] % 10 == 0 else "common") for row in _subjects(100)]
     found = mixing.mixed_by_topic(spark.createDataFrame(rows, SCHEMA + ", topic string")).toPandas()
