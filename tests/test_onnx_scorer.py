@@ -124,3 +124,25 @@ def test_long_texts_are_labelled_from_all_passages(spark, model_dir):
     mean = [sum(n * row[k] / sum(row) for n, row in zip((6, 6, 1), chances)) / 13 for k in range(len(WEIGHTS))]
     assert found[1]["label"] == LABELS[mean.index(max(mean))]
     assert found[1]["score"] == pytest.approx(max(mean), abs=1e-5)
+
+
+def test_the_tokenizer_gets_few_long_texts_at_once(model_dir, monkeypatch):
+    scorer, given = OnnxEmotionScorer(model_dir, max_length=512), []
+
+    class Watched:
+        def __init__(self, tokenizer):
+            self.tokenizer = tokenizer
+
+        def __getattr__(self, name):
+            return getattr(self.tokenizer, name)
+
+        def encode_batch(self, texts):
+            given.append(sum(map(len, texts)))
+            return self.tokenizer.encode_batch(texts)
+
+    tokenizer = Watched(scorer.tokenizer())
+    monkeypatch.setattr(scorer, "tokenizer", lambda: tokenizer)
+    texts = ["storm " * 600, "calm"] * 300
+    found = scorer.load()(texts)
+    assert sum(given) == sum(map(len, texts)) and max(given) <= 500_000
+    assert [row[0]["label"] for row in found] == [expected([30] * 600)[0], expected([2])[0]] * 300
