@@ -36,6 +36,13 @@ def test_topics_are_learned_from_whole_texts(spark):
     assert found["topic"].nunique() == 2
 
 
+def test_words_of_any_script(spark):
+    text = "Don't \u00abGR\u00dc\u00dfE\u00bb a_b\u3001\u4f60\u597d 3\u20134 \u0e01"
+    expected = "don t gr\u00fc\u00dfe a b \u4f60 \u597d 3 4 \u0e01"
+    assert {word.decode() for word in topics.words(text)} == set(expected.split())
+    assert topics.words(None) == topics.words("...") == set()
+
+
 def test_given_topics_are_kept(spark):
     rows = [(*row, "rare" if row[0] % 10 == 0 else "common") for row in _subjects(100)]
     found = mixing.mixed_by_topic(spark.createDataFrame(rows, SCHEMA + ", topic string")).toPandas()
