op6_secrets: search each text once for tokens, not once per block of matches

Symptom: Finding secrets took 1046 seconds of JVM CPU for a GB of documents.
Evidence: 69 of 107 CPU seconds went into finding the tokens. The list of matches stood in two places of the expression, so its two slow patterns ran over the text again for every block of 256 matches.
Fix: The matches and the texts between them are taken once, with the plain pattern, and one pass adds up their lengths.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 979 -> 628 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7236 -> 4372 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 12.99 GB, longest task 127 -> 54 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 383 -> 320 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,35 +24,29 @@ ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/-_"
 def _matches(text: Column, pattern: str) -> Column:
     """All matches of a pattern as (start, stop, found), in code points.
 
-    Each match is taken together with the text since the last one; adding up
-    their lengths gives the places. This is done in blocks of matches, since
-    every addition copies the list it adds to.
+    The lengths of the matches and of the texts between them add up to the
+    places. The list grows in blocks, since every addition copies the list it
+    adds to.
     """
-    whole = f"(?s)(.*?)({pattern}|\\z)"
     pairs = F.arrays_zip(
-        F.regexp_extract_all(text, F.lit(whole), F.lit(1)).alias("gap"),
-        F.regexp_extract_all(text, F.lit(whole), F.lit(2)).alias("found"),
+        F.split(text, pattern).alias("gap"),
+        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
     )
     kind = "array<struct<start:int,stop:int,found:string>>"
     empty = F.array().cast(kind)
+    first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{kind}>").alias("full"), empty.alias("last"))
 
     def placed(done: Column, pair: Column) -> Column:
         start = done["at"] + F.length(pair["gap"])
         stop = start + F.length(pair["found"])
         one = F.struct(start.alias("start"), stop.alias("stop"), pair["found"].alias("found"))
-        added = F.when(pair["found"] == "", done["all"]).otherwise(F.concat(done["all"], F.array(one)))
-        return F.struct(stop.alias("at"), added.alias("all"))
+        begins = F.size(done["last"]) == BLOCK
+        full = F.when(begins, F.concat(done["full"], F.array(done["last"]))).otherwise(done["full"])
+        last = F.concat(F.when(begins, empty).otherwise(done["last"]), F.array(one))
+        added = F.struct(stop.alias("at"), full.alias("full"), last.alias("last"))
+        return F.when(pair["found"].isNull(), done).otherwise(added)  # the text after the last match
 
-    def block(done: Column, part: Column) -> Column:
-        at = F.coalesce(F.get(done, F.size(done) - 1)["at"], F.lit(0))
-        return F.concat(done, F.array(F.aggregate(part, F.struct(at.alias("at"), empty.alias("all")), placed)))
-
-    parts = F.transform(
-        F.sequence(F.lit(0), F.floor(F.size(pairs) / BLOCK).cast("int")),
-        lambda number: F.slice(pairs, number * BLOCK + 1, F.lit(BLOCK)),
-    )
-    blocks = F.aggregate(parts, F.array().cast(f"array<struct<at:int,all:{kind}>>"), block)
-    found = F.flatten(F.transform(blocks, lambda done: done["all"]))
+    found = F.aggregate(pairs, first, placed, lambda done: F.flatten(F.concat(done["full"], F.array(done["last"]))))
     return F.when(text.rlike(pattern), found).otherwise(empty)
 
 
