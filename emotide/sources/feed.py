stream_daily_emotions: parse each payload once to validate it

Symptom: Counting emotions over the live feed took 963 seconds of JVM CPU for a GB of messages.
Evidence: 8 CPU seconds of a run went into the stage that reads 21000 messages, nearly all of them into validation. Every check held its own copy of the JSON parser's call, and a filter on the result copied them once more, also when the parsed value was a column of its own.
Fix: The payload is parsed in one projection, and its value comes out of a one-element array, below which no filter is pushed. The schema of a whole value is only worked out if it has no id.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 704 -> 379 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 48 -> 19 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2855 -> 904 s, shuffle 0.59 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.32 GB, longest task 124 -> 37 s, peak JVM execution memory of a task 107 -> 107 MB; with hot keys, at 1 GB of input CPU 775 -> 384 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 54 -> 20 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from emotide.functions.json_text import allow_repeated_keys, json_value
+from emotide.functions.json_text import allow_repeated_keys, only_value, parse_marked
 
 PAYLOAD_SCHEMA = T.StructType(
     [
@@ -53,9 +53,8 @@ def event_time(text: Column) -> Column:
     return F.when(text.rlike(TIME_PATTERN), plain.try_cast("timestamp_ntz"))
 
 
-def refusal_reason(payload: Column) -> Column:
-    """Why a payload is refused ('null_payload', 'bad_json', 'bad_id', 'bad_time'), or null."""
-    v = json_value(payload)
+def refusal_reason(payload: Column, v: Column) -> Column:
+    """Why a payload with the JSON value ``v`` is refused ('null_payload', 'bad_json', 'bad_id', 'bad_time'), or null."""
     id_type = F.schema_of_variant(F.variant_get(v, "$.id", "variant"))
     created = F.variant_get(v, "$.created_at", "variant")
     created_text = F.when(
@@ -63,7 +62,8 @@ def refusal_reason(payload: Column) -> Column:
     )
     return (
         F.when(payload.isNull() | (payload == F.lit("")), F.lit("null_payload"))
-        .when(v.isNull() | ~F.schema_of_variant(v).startswith("OBJECT"), F.lit("bad_json"))
+        # only objects have an id, so most values need no look at their whole schema
+        .when(v.isNull() | (id_type.isNull() & ~F.schema_of_variant(v).startswith("OBJECT")), F.lit("bad_json"))
         .when(id_type.isNull() | ~id_type.isin(*INTEGER_TYPES), F.lit("bad_id"))
         .when(event_time(created_text).isNull(), F.lit("bad_time"))
     )
@@ -72,7 +72,11 @@ def refusal_reason(payload: Column) -> Column:
 def with_reason(feed: DataFrame) -> DataFrame:
     """The feed with a ``reason`` column, null for valid payloads."""
     allow_repeated_keys(feed.sparkSession)
-    return feed.withColumn("reason", refusal_reason(F.col("payload")))
+    # A filter on the reason would be pushed below a projection and parse the
+    # payload again for every check; exploding a one-element array parses it once.
+    parsed = feed.withColumn("_parts", parse_marked(F.col("payload")))
+    valued = parsed.select("*", F.explode(F.array(only_value(F.col("_parts")))).alias("_value"))
+    return valued.withColumn("reason", refusal_reason(F.col("payload"), F.col("_value"))).drop("_parts", "_value")
 
 
 def parse_posts(valid: DataFrame) -> DataFrame:

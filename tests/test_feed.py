@@ -119,6 +119,12 @@ def _clean(texts):
     return [con.execute(f"SELECT {clean_text_sql('?')}", [t]).fetchall()[0][0] for t in texts]
 
 
+def test_payloads_are_validated_after_one_parse(spark):
+    feed = spark.range(1).selectExpr("id as delivery_id", "string(id) as payload")
+    valid = fd.with_reason(feed).where("reason is null").select("delivery_id")
+    assert valid._jdf.queryExecution().optimizedPlan().toString().count("parseJson(") == 1
+
+
 def test_clean_posts_and_daily_emotions(spark, feed_rows):
     valid = [(r, obj) for r, why, obj in feed_rows if why is None]
     eligible = [(r, obj) for r, obj in valid if obj.get("lang") == "en" and obj.get("text") not in (None, "")]
