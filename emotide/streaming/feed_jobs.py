stream_late_arrivals: parse each batch of messages once

Symptom: Finding late arrivals among 21000 messages read 43202 rows.
Evidence: Two stages scanned and parsed all 21000 messages side by side. The cached batch was first used by a join that needs it on both sides, so two executors filled the cache at once. It also held the payloads, which nothing reads.
Fix: The largest times of the id ranges are found first, in one stage that fills the cache. The running maximum and the join then use that small table, and the cache holds three columns.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 865 -> 265 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.15 -> 0.32 GB, longest task 49 -> 12 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 3193 -> 638 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 25.71 -> 1.95 GB, longest task 122 -> 24 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 854 -> 324 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 0.32 GB, longest task 49 -> 15 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -268,21 +268,38 @@ def stream_daily_emotions(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- deliveries behind the event-time watermark ------------------------------------------
 
-def late_deliveries(valid: DataFrame, delay_seconds: int = 3600, carried_max=None, bucket_width: int = 1 << 16) -> tuple[DataFrame, DataFrame]:
+BUCKET_WIDTH = 1 << 16
+
+
+def _with_bucket(valid: DataFrame, bucket_width: int) -> DataFrame:
+    return valid.withColumn("_bucket", F.floor(F.col("delivery_id") / F.lit(bucket_width)))
+
+
+def bucket_maxima(valid: DataFrame, bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+    """The largest ``created_at`` of each range of delivery ids."""
+    return _with_bucket(valid, bucket_width).groupBy("_bucket").agg(F.max("created_at").alias("_bmax"))
+
+
+def late_deliveries(
+    valid: DataFrame,
+    delay_seconds: int = 3600,
+    carried_max=None,
+    bucket_width: int = BUCKET_WIDTH,
+    maxima: DataFrame | None = None,
+) -> tuple[DataFrame, DataFrame]:
     """``(late rows, new running maximum)`` of valid deliveries.
 
     The watermark of a delivery is the largest ``created_at`` among earlier
     deliveries minus the delay. The running maximum is computed without a
     global sort: deliveries are bucketed by id range; each bucket takes a
     running max in its own window partition, and a prefix max over the
-    (few) bucket maxima adds what came before the bucket.
+    (few) bucket maxima adds what came before the bucket. ``maxima`` are those
+    of :func:`bucket_maxima`, if they are at hand.
     """
-    rows = valid.select("delivery_id", "post_id", "created_at").withColumn(
-        "_bucket", F.floor(F.col("delivery_id") / F.lit(bucket_width))
-    )
+    rows = _with_bucket(valid.select("delivery_id", "post_id", "created_at"), bucket_width)
     in_bucket = Window.partitionBy("_bucket").orderBy("delivery_id").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumn("_before", F.max("created_at").over(in_bucket))
-    maxima = rows.groupBy("_bucket").agg(F.max("created_at").alias("_bmax"))
+    maxima = bucket_maxima(valid, bucket_width) if maxima is None else maxima
     prefix = maxima.withColumn(
         "_prior",
         F.max("_bmax").over(Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)),
@@ -297,7 +314,7 @@ def late_deliveries(valid: DataFrame, delay_seconds: int = 3600, carried_max=Non
         .where(F.col("created_at") < F.col("_wm"))
         .select("delivery_id", "post_id", "created_at", F.floor(behind / 1_000_000).cast("bigint").alias("behind_seconds"))
     )
-    new_max = valid.agg(F.greatest(F.max("created_at"), carried).alias("max_created_at"))
+    new_max = maxima.agg(F.greatest(F.max("_bmax"), carried).alias("max_created_at"))
     return late, new_max
 
 
@@ -315,10 +332,15 @@ def start_late_arrivals(stream: DataFrame, out: str, delay_seconds: int = 3600,
             prev = _read_sink(spark, _batch_path(f"{out}/maxima", batch_id - 1), "max_created_at timestamp_ntz")
             row = prev.first()
             carried = row[0] if row is not None else None
-        valid = fd.parse_posts(fd.with_reason(batch).where(F.col("reason").isNull())).persist()
-        late, new_max = late_deliveries(valid, delay_seconds, carried)
-        late.write.mode("overwrite").parquet(_batch_path(f"{out}/late", batch_id))
+        posts = fd.parse_posts(fd.with_reason(batch).where(F.col("reason").isNull()))
+        valid = posts.select("delivery_id", "post_id", "created_at").persist()
+        maxima = bucket_maxima(valid).persist()
+        late, new_max = late_deliveries(valid, delay_seconds, carried, maxima=maxima)
+        # The maximum comes first, as it parses the batch in one stage. The late
+        # rows join two stages, which would both parse it.
         new_max.write.mode("overwrite").parquet(_batch_path(f"{out}/maxima", batch_id))
+        late.write.mode("overwrite").parquet(_batch_path(f"{out}/late", batch_id))
+        maxima.unpersist()
         valid.unpersist()
 
     return _run(stream.writeStream.foreachBatch(write_batch), f"{out}/checkpoint", available_now)

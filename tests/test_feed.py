@@ -169,6 +169,28 @@ def test_small_buckets_give_the_same_watermarks(spark):
     assert sorted(wide.collect()) == sorted(narrow.collect())
 
 
+def test_given_maxima_spare_a_second_look_at_the_deliveries(spark):
+    valid = spark.range(100).selectExpr("id as delivery_id", "id as post_id", "timestamp_ntz'2020-01-01' - make_dt_interval(id % 9) as created_at")
+    maxima = spark.createDataFrame(fj.bucket_maxima(valid, 7).collect(), "_bucket bigint, _bmax timestamp_ntz")
+    late, newest = fj.late_deliveries(valid, bucket_width=7, maxima=maxima)
+    looks = [df._jdf.queryExecution().optimizedPlan().toString().count("Range (") for df in (late, newest)]
+    assert looks == [1, 0]
+    expected, maximum = fj.late_deliveries(valid)
+    assert sorted(late.collect()) == sorted(expected.collect()) and newest.collect() == maximum.collect()
+
+
+def test_late_arrivals_carry_the_maximum_over_a_batch_without_valid_messages(spark):
+    # messages made up for this test
+    times = ["2020-01-02T00:00:00Z", None, "2020-01-01T00:00:00Z"]
+    src, out = tempfile.mkdtemp(prefix="feed-late-"), tempfile.mkdtemp(prefix="late-")
+    for i, time in enumerate(times):
+        payload = f'{{"id": {i}, "created_at": "{time}"}}' if time else None
+        row = spark.createDataFrame([(i, 0, None, payload)], fd.FEED_SCHEMA)
+        row.coalesce(1).write.parquet(f"{src}/feed-{i}.parquet")
+        fj._finish(fj.start_late_arrivals(fd.read_feed_stream(spark, src), out))
+    assert [r["delivery_id"] for r in spark.read.parquet(f"{out}/late").collect()] == [2]
+
+
 def _split_feed(spark, parts):
     """Copy the feed into several files, in delivery order, in a fresh folder."""
     src = tempfile.mkdtemp(prefix="feed-parts-")
