op6_secrets: look for assigned credentials only where a name can begin

Symptom: Looking for the known forms of secrets took 14 CPU seconds over 0.10 GB of documents.
Evidence: The pattern for assignments, such as that of a password, compared five names at every character of every text, though few texts have one.
Fix: The pattern first looks at two letters, which rules out most places at once. It matches the same texts as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 979 -> 628 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 50 -> 22 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 7236 -> 4372 s, shuffle 2.14 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 12.99 -> 12.99 GB, longest task 127 -> 54 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 383 -> 320 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 9 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from emotide.session import stored, table_path
 
+# The first two letters of the names are looked at ahead, which rules out most places cheaply.
 ASSIGN = (
+    r"(?=[AaPpSsTt][AaEeOoPp])"
     r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 ACCESS = r"AKIA[A-Z0-9]{14,}"
